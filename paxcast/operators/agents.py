@@ -41,6 +41,4 @@ def agent_scorecard(bookings: DataFrame, agents: DataFrame) -> DataFrame:
                       F.avg("FLOWN_STATUS").alias("flown_rate"),
                       F.avg(F.col("has_evidence").cast("int")).alias("evidence_share")))
     enriched = enrich_with_agents(per_agent, agents)
-    return enriched.select("inc_agent_no", "AGENT_TYPE", "bookings",
-                           F.coalesce(F.col("pax"), F.lit(0)).cast("bigint").alias("pax"),
-                           "flown_rate", "evidence_share")
+    return enriched.select("inc_agent_no", "AGENT_TYPE", "bookings", "pax", "flown_rate", "evidence_share")

@@ -162,8 +162,7 @@ class RateEncoder:
         for item in self.spec:
             table = self.item_table(item)
             cond = [F.col(c) == F.col(f"_key{i}") for i, c in enumerate(item)]
-            out = out.join(table, on=cond, how="left").drop(
-                *[f"_key{i}" for i in range(len(item))])
+            out = out.join(table, on=cond, how="left").drop(*[f"_key{i}" for i in range(len(item))])
         return out
 
     def save(self, path: str) -> None:
