@@ -374,3 +374,44 @@ SELECT PNR_KEY, count(*) AS rows, count(DISTINCT row(REC_LOCATOR, PNR_CREATION_D
 FROM (SELECT *, {q.key_sql('REC_LOCATOR', 'PNR_CREATION_DATE')} AS PNR_KEY FROM group_pnr)
 WHERE PNR_KEY IS NOT NULL GROUP BY PNR_KEY HAVING count(*) >= 2
 """
+
+
+# ---------------------------------------------------------------- encoder diagnostics
+
+def rate_key_support(spark: SparkSession, root: str) -> DataFrame:
+    """Per rate feature: keys, rows, keys seen once and the share of rows in them.
+
+    A row whose key occurs once carries its own label as its rate; a high
+    singleton share means the feature leaks the label during fitting.
+    """
+    table = rates.rate_tables(load_training_bookings(spark, root))
+    return table.groupBy("feature").agg(
+        F.count(F.lit(1)).alias("keys"),
+        F.sum("total_count").alias("rows"),
+        F.count_if(F.col("total_count") == 1).alias("singleton_keys"),
+        (F.sum(F.when(F.col("total_count") == 1, 1).otherwise(0)) / F.sum("total_count")).alias("singleton_share"),
+        F.max("total_count").alias("max_rows_per_key"))
+
+
+RATE_KEY_SUPPORT_SQL = f"""
+SELECT feature, count(*) AS keys, sum(total_count) AS rows, count(*) FILTER (WHERE total_count = 1) AS singleton_keys,
+       (count(*) FILTER (WHERE total_count = 1)) / sum(total_count) AS singleton_share,
+       max(total_count) AS max_rows_per_key
+FROM ({RATE_TABLE_ALL_SPECS_SQL}) GROUP BY feature
+"""
+
+
+def rate_coverage_score(spark: SparkSession, root: str) -> DataFrame:
+    """Per rate feature: scoring rows and how many find a training rate (before gap filling)."""
+    encoded = rate_encode_score(spark, root)
+    cols = rates.rate_columns()
+    counts = encoded.agg(F.count(F.lit(1)).alias("_rows"), *[F.count(c).alias(f"_n{i}") for i, c in enumerate(cols)])
+    stacked = counts.select("_rows", F.inline(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.col(f"_n{i}").alias("rows_with_rate")) for i, c in enumerate(cols)])))
+    return stacked.select("feature", F.col("_rows").alias("rows"), "rows_with_rate",
+                          (F.col("rows_with_rate") / F.col("_rows")).alias("coverage"))
+
+
+RATE_COVERAGE_SCORE_SQL = (f"WITH e AS ({RATE_ENCODE_SCORE_SQL}) " + " UNION ALL ".join(
+    f"SELECT '{c}' AS feature, count(*) AS rows, count({c}) AS rows_with_rate, count({c}) / count(*) AS coverage "
+    f"FROM e" for c in rates.rate_columns()))

@@ -50,3 +50,14 @@ CASES = [
 def test_matches_reference_sql(spark, data_dir, folder, name, job, sql):
     root = f"{data_dir}/{folder}"
     assert_same(job(spark, root), duck_connection(root), sql)
+
+
+EXTRA = [
+    ("rate_key_support", bj.rate_key_support, bj.RATE_KEY_SUPPORT_SQL),
+    ("rate_coverage_score", bj.rate_coverage_score, bj.RATE_COVERAGE_SCORE_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", EXTRA, ids=[c[0] for c in EXTRA])
+def test_encoder_diagnostics_match_reference_sql(spark, sf_small, name, job, sql):
+    assert_same(job(spark, sf_small), duck_connection(sf_small), sql)
