@@ -147,16 +147,8 @@ def knn_predict(refs: DataFrame, rows: DataFrame, row_id: str, ref_id: str = "ro
                                                   (F.col("votes") * 2 > k).cast("int"))).drop("votes")
 
 
-def cross_validate(name: str, rows: DataFrame, folds: int = 10, id_col: str = "row_id",
-                   seed: int = DEFAULT_SEED, gbt_rounds: int = 100, parallelism: int = 4) -> DataFrame:
-    """Accuracy per fold: fit on the other folds, score the held-out fold.
-
-    ``rows`` needs id, features, label and ``fold``. Returns (fold, rows,
-    accuracy), one row per fold, built from ``folds`` small results.
-    """
-    _check_name(name)
-    spark = rows.sparkSession
-    data = rows.select(id_col, "features", "label", "fold").checkpoint(eager=True)
+def _fold_scores(name: str, data: DataFrame, folds: int, id_col: str, seed: int, gbt_rounds: int):
+    """Callables that fit on all folds but one and score the held-out fold."""
     sizes = {r["fold"]: r["n"] for r in data.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
     total = sum(sizes.values())
 
@@ -164,13 +156,46 @@ def cross_validate(name: str, rows: DataFrame, folds: int = 10, id_col: str = "r
         train = data.where(F.col("fold") != k)
         test = data.where(F.col("fold") == k)
         model = fit(name, train, id_col, seed, gbt_rounds, n_rows=total - sizes.get(k, 0))
-        scored = model.predict(test, id_col)
-        row = scored.agg(F.count(F.lit(1)).alias("n"),
-                         F.count_if(F.col("prediction") == F.col("label")).alias("c")).first()
+        row = model.predict(test, id_col).agg(
+            F.count(F.lit(1)).alias("n"), F.count_if(F.col("prediction") == F.col("label")).alias("c")).first()
         return (k, int(row["n"]), (row["c"] / row["n"]) if row["n"] else None)
 
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        results = list(pool.map(one, range(folds)))
-    return spark.createDataFrame(results, "fold int, rows long, accuracy double")
+    return [lambda k=k: one(k) for k in range(folds)], total
+
 
+def fit_and_cross_validate(name: str, rows: DataFrame, folds: int = 10, id_col: str = "row_id",
+                           seed: int = DEFAULT_SEED, gbt_rounds: int = 100,
+                           parallelism: int | None = None) -> tuple[FittedModel, DataFrame]:
+    """Fit on all ``rows`` and score ``folds`` folds, all fits submitted together.
 
+    ``rows`` needs id, features, label and ``fold``. Each fit is its own
+    set of Spark jobs over the same checkpointed rows; submitting them
+    from a thread pool lets the scheduler overlap them. Returns the model
+    fitted on all rows and (fold, rows, accuracy), one row per fold.
+    """
+    _check_name(name)
+    spark = rows.sparkSession
+    data = rows.select(id_col, "features", "label", "fold").checkpoint(eager=True)
+    fold_jobs, total = _fold_scores(name, data, folds, id_col, seed, gbt_rounds)
+    workers = parallelism or folds + 1
+    with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
+        full = pool.submit(fit, name, data.drop("fold"), id_col, seed, gbt_rounds, total)
+        scores = [f.result() for f in [pool.submit(job) for job in fold_jobs]]
+        model = full.result()
+    return model, spark.createDataFrame(scores, "fold int, rows long, accuracy double")
+
+
+def cross_validate(name: str, rows: DataFrame, folds: int = 10, id_col: str = "row_id",
+                   seed: int = DEFAULT_SEED, gbt_rounds: int = 100, parallelism: int | None = None) -> DataFrame:
+    """Accuracy per fold: fit on the other folds, score the held-out fold.
+
+    ``rows`` needs id, features, label and ``fold``. Returns (fold, rows,
+    accuracy), one row per fold, built from ``folds`` small results.
+    """
+    _check_name(name)
+    spark = rows.sparkSession
+    data = rows.select(id_col, "features", "label", "fold").checkpoint(eager=True)
+    fold_jobs, _ = _fold_scores(name, data, folds, id_col, seed, gbt_rounds)
+    with ThreadPoolExecutor(max_workers=max(1, parallelism or folds)) as pool:
+        results = [f.result() for f in [pool.submit(job) for job in fold_jobs]]
+    return spark.createDataFrame(results, "fold int, rows long, accuracy double")

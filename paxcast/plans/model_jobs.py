@@ -9,6 +9,7 @@ before any fit.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -265,10 +266,9 @@ def run_model(spark: SparkSession, root: str, name: str = "XGB", gbt_rounds: int
     _, balanced = balanced_training(spark, root)
     split = sampling.train_test_split(balanced, ID, SPLIT_FRACTION, SEED).checkpoint(eager=True)
     train, test = split.where(~F.col("is_test")), split.where(F.col("is_test"))
-    fold_scores = models.cross_validate(name, sampling.assign_folds(train, ID, "label", 10, SEED), 10, ID, SEED,
-                                        gbt_rounds)
+    model, fold_scores = models.fit_and_cross_validate(
+        name, sampling.assign_folds(train, ID, "label", 10, SEED), 10, ID, SEED, gbt_rounds)
     fold_scores.write.mode("overwrite").parquet(folds_out or work_dir(spark, f"fold-scores-{name.lower()}"))
-    model = models.fit(name, train, ID, SEED, gbt_rounds)
     return model.predict(test, ID).select(F.col("label").cast("int"), F.col("prediction").cast("int"))
 
 
@@ -287,7 +287,7 @@ def holdout_cv(spark: SparkSession, root: str) -> DataFrame:
 
 
 def model_comparison(spark: SparkSession, root: str, names: list[str] | None = None,
-                     gbt_rounds: int = 100) -> DataFrame:
+                     gbt_rounds: int = 100, model_parallelism: int = 3) -> DataFrame:
     """Per model: ten-fold mean and spread, and accuracy on the scoring set after the evidence override."""
     names = names or models.MODEL_NAMES
     inputs, balanced = balanced_training(spark, root)
@@ -297,12 +297,15 @@ def model_comparison(spark: SparkSession, root: str, names: list[str] | None = N
     requests = with_key(read_table(spark, root, "pnr_ssr"), "PNR", "BOOKING_DATE")
     flagged = evidence.add_evidence_flags(score_keyed, tickets, requests).checkpoint(eager=True)
     latest = outcomes.latest_outcomes(evidence_jobs.actuals_keyed(spark, root)).checkpoint(eager=True)
-    rows = []
-    for name in names:
-        summary = metrics.cv_summary(models.cross_validate(name, with_folds, 10, ID, SEED, gbt_rounds)).first()
-        model = models.fit(name, balanced, ID, SEED, gbt_rounds)
+    def compare(name: str):
+        model, scores = models.fit_and_cross_validate(name, with_folds, 10, ID, SEED, gbt_rounds)
+        summary = metrics.cv_summary(scores).first()
         final = evidence.override_with_evidence(model.predict(flagged, ID), "prediction", "FLOWN_STATUS")
         scored = outcomes.score_against_outcomes(final.withColumn("PNR_TYPE", bc.decode_status("FLOWN_STATUS")),
                                                  latest).first()
-        rows.append((name, summary["mean_accuracy"], summary["spread"], scored["accuracy"]))
+        return (name, summary["mean_accuracy"], summary["spread"], scored["accuracy"])
+
+    # Models are compared a few at a time; each already runs its eleven fits together.
+    with ThreadPoolExecutor(max_workers=max(1, model_parallelism)) as pool:
+        rows = list(pool.map(compare, names))
     return spark.createDataFrame(rows, "model string, cv_mean double, cv_spread double, score_accuracy double")
