@@ -221,7 +221,8 @@ RATE_TABLE_ALL_SPECS_SQL = (f"WITH tf AS ({q.train_features_cte()}) "
                             + " UNION ALL ".join(_rate_item_sql(item) for item in rates.DEFAULT_SPEC))
 
 
-def _encode_sql(source: str, labelled: bool) -> str:
+def _encode_sql(source: str, labelled: bool, with_position: bool = False) -> str:
+    """Rate features of ``source`` rows; with ``with_position`` also each row's 0-based file position."""
     joins, cols = [], []
     for i, item in enumerate(rates.DEFAULT_SPEC):
         name = rates.rate_column(item)
@@ -230,8 +231,10 @@ def _encode_sql(source: str, labelled: bool) -> str:
                      f"WHERE {' AND '.join(f'{c} IS NOT NULL' for c in item)} GROUP BY {', '.join(item)}) r{i} "
                      f"ON {cond}")
         cols.append(f"r{i}.p AS {name}")
-    return (f"WITH tf AS ({q.train_features_cte()}), sb AS ({q.train_features_cte(source, labelled)}) "
-            f"SELECT b.REC_LOCATOR, b.PNR_CREATION_DATE, {', '.join(cols)} FROM sb b {' '.join(joins)}")
+    base = f"(SELECT row_number() OVER () - 1 AS pos, * FROM {source})" if with_position else source
+    extra = ", b.pos" + (", b.FLOWN_STATUS" if labelled else "") if with_position else ""
+    return (f"WITH tf AS ({q.train_features_cte()}), sb AS ({q.train_features_cte(base, labelled)}) "
+            f"SELECT b.REC_LOCATOR, b.PNR_CREATION_DATE, {', '.join(cols)}{extra} FROM sb b {' '.join(joins)}")
 
 
 def rate_encode_train(spark: SparkSession, root: str) -> DataFrame:
@@ -415,3 +418,8 @@ def rate_coverage_score(spark: SparkSession, root: str) -> DataFrame:
 RATE_COVERAGE_SCORE_SQL = (f"WITH e AS ({RATE_ENCODE_SCORE_SQL}) " + " UNION ALL ".join(
     f"SELECT '{c}' AS feature, count(*) AS rows, count({c}) AS rows_with_rate, count({c}) / count(*) AS coverage "
     f"FROM e" for c in rates.rate_columns()))
+
+
+FEATURE_MATRIX_SQL = ("SELECT REC_LOCATOR, PNR_CREATION_DATE, ["
+                      + ", ".join(f"coalesce({c}, avg({c}) OVER ())" for c in rates.rate_columns())
+                      + f"] AS features, FLOWN_STATUS AS label FROM ({_encode_sql('group_pnr', True, True)})")

@@ -219,6 +219,42 @@ def batch_predict(spark: SparkSession, root: str, model_name: str = "XGB",
 
 # ---------------------------------------------------------------- neighbours
 
+def _vectors_sql() -> str:
+    """CTEs ``tv`` (training vectors, training-mean filled) and ``sv`` (scoring vectors, scoring-mean
+    filled), each with the row's 0-based file position."""
+    from paxcast.plans.booking_jobs import _encode_sql
+    cols = rates.rate_columns()
+    tfill = ", ".join(f"round(coalesce({c}, avg({c}) OVER ()), 6)" for c in cols)
+    sfill = ", ".join(f"round(coalesce({c}, avg({c}) OVER ()), 6)" for c in cols)
+    return (f"tv AS (SELECT pos AS train_row, [{tfill}] AS f, FLOWN_STATUS AS train_label "
+            f"FROM ({_encode_sql('group_pnr', True, True)})), "
+            f"sv AS (SELECT pos AS score_row, [{sfill}] AS f FROM ({_encode_sql('group_pnr_score', False, True)}))")
+
+
+def _pairs_sql() -> str:
+    d = " + ".join(f"(s.f[{i}] - t.f[{i}]) * (s.f[{i}] - t.f[{i}])" for i in range(1, len(rates.rate_columns()) + 1))
+    return (f"WITH {_vectors_sql()}, "
+            f"p AS (SELECT s.score_row, t.train_row, sqrt({d}) AS distance, t.train_label FROM sv s, tv t "
+            f"WHERE NOT list_has_any(s.f, [NULL]) AND list_count(s.f) = {len(rates.rate_columns())} "
+            f"AND list_count(t.f) = {len(rates.rate_columns())}), "
+            f"r AS (SELECT *, CAST(row_number() OVER (PARTITION BY score_row ORDER BY distance, train_row) AS INTEGER)"
+            f" AS rank FROM p QUALIFY rank <= 5)")
+
+
+NEAREST_NEIGHBORS_SQL = "{} SELECT score_row, rank, train_row, distance, train_label FROM r"
+
+CLASSIFY_KNN_SQL = ("{} SELECT score_row, CAST(sum(train_label) AS INTEGER) AS votes, "
+                    "CASE WHEN sum(train_label) >= 3 THEN 1 ELSE 0 END AS prediction FROM r GROUP BY score_row")
+
+
+def nearest_neighbors_sql() -> str:
+    return NEAREST_NEIGHBORS_SQL.format(_pairs_sql())
+
+
+def classify_knn_sql() -> str:
+    return CLASSIFY_KNN_SQL.format(_pairs_sql())
+
+
 def nearest_training_rows(spark: SparkSession, root: str) -> DataFrame:
     """Exact five nearest training vectors of every scoring vector."""
     inputs = model_inputs(spark, root)

@@ -61,3 +61,7 @@ EXTRA = [
 @pytest.mark.parametrize("name,job,sql", EXTRA, ids=[c[0] for c in EXTRA])
 def test_encoder_diagnostics_match_reference_sql(spark, sf_small, name, job, sql):
     assert_same(job(spark, sf_small), duck_connection(sf_small), sql)
+
+
+def test_feature_matrix_matches_reference_sql(spark, sf_small):
+    assert_same(bj.training_feature_matrix(spark, sf_small), duck_connection(sf_small), bj.FEATURE_MATRIX_SQL)
