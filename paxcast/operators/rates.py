@@ -194,38 +194,40 @@ def merge_rate_counts(stored: DataFrame, batch: DataFrame,
 class RateCountStore:
     """Stored rate counts, updated batch by batch without rereading old rows.
 
-    The store keeps summed counts by (feature, key values) and a ledger of
-    absorbed batch ids; adding a batch already in the ledger is a no-op, so
-    a rerun after a failure never doubles counts. Each update is written as
-    a new version (see ``paxcast.sources.store``).
+    Each batch's counts are stored under its batch id and replaced by
+    (batch id, feature, key values), so adding the same batch again, or
+    rerunning one that failed halfway, leaves the store unchanged. The
+    current rates are the per-key sums over stored batches; only the key
+    buckets a batch touches are rewritten (see ``paxcast.sources.store``).
     """
 
     def __init__(self, spark, path: str, spec: list[tuple[str, ...]] = DEFAULT_SPEC):
         self.spark = spark
-        self.counts_path = f"{path}/counts"
-        self.ledger_path = f"{path}/ledger"
+        self.path = path
         self.spec = spec
+        self.keys = ["batch_id", "feature"] + spec_key_columns(spec)
 
-    def batches(self) -> set[str]:
+    def add_batch(self, batch_id: str, training_rows: DataFrame, label: str = LABEL) -> None:
         from paxcast.sources import store
-        ledger = store.read_current(self.spark, self.ledger_path)
-        # The ledger holds one row per batch: small by construction.
-        return set() if ledger is None else {r["batch_id"] for r in ledger.collect()}
-
-    def add_batch(self, batch_id: str, training_rows: DataFrame, label: str = LABEL) -> bool:
-        from paxcast.sources import store
-        if batch_id in self.batches():
-            return False
-        batch = rate_tables(training_rows, self.spec, label)
-
-        def merge(current, new):
-            return new if current is None else merge_rate_counts(current, new, self.spec)
-
-        store.upsert(self.spark, self.counts_path, batch, merge)
-        ids = self.spark.createDataFrame([(batch_id,)], "batch_id string")
-        store.upsert(self.spark, self.ledger_path, ids, store.union_distinct)
-        return True
+        counts = rate_tables(training_rows, self.spec, label).drop("percent").withColumn(
+            "batch_id", F.lit(batch_id))
+        store.upsert(self.spark, self.path, counts, self.keys, _replace_null_safe(self.keys))
 
     def current(self) -> DataFrame:
         from paxcast.sources import store
-        return store.read_current(self.spark, self.counts_path)
+        stored = store.read_current(self.spark, self.path)
+        keys = ["feature"] + spec_key_columns(self.spec)
+        summed = stored.groupBy(*keys).agg(F.sum("flown_count").cast("bigint").alias("flown_count"),
+                                           F.sum("total_count").cast("bigint").alias("total_count"))
+        return _with_percent(summed)
+
+
+def _replace_null_safe(keys: list[str]):
+    """Replace-by-key merge where NULL key values (unused spec columns) match each other."""
+    def merge(current, batch):
+        if current is None:
+            return batch
+        cond = [current[k].eqNullSafe(batch[k]) for k in keys]
+        kept = current.join(batch.select(*keys), on=cond, how="left_anti")
+        return kept.unionByName(batch)
+    return merge

@@ -189,7 +189,7 @@ def actuals_keyed(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_outcomes(spark: SparkSession, store_path: str, actuals: DataFrame) -> DataFrame:
     """Merge a batch of the outcome feed into the stored versions; idempotent."""
-    return store.upsert(spark, store_path, outcomes.outcome_versions(actuals), store.union_distinct)
+    return store.upsert(spark, store_path, outcomes.outcome_versions(actuals), ["PNR_KEY"], store.union_distinct)
 
 
 def latest_actuals(spark: SparkSession, root: str, store_path: str | None = None) -> DataFrame:
@@ -240,7 +240,8 @@ def latest_pax_per_booking(spark: SparkSession, root: str, store_path: str | Non
     bookings = keyed[0].unionByName(keyed[1])
     hist = with_key(read_table(spark, root, "pnr_pax_hist"), "PNR", "BOOKING_DATE")
     store_path = store_path or work_dir(spark, "pax-history-store")
-    stored = store.upsert(spark, store_path, hist.where(F.col("PNR_KEY").isNotNull()), store.union_distinct)
+    stored = store.upsert(spark, store_path, hist.where(F.col("PNR_KEY").isNotNull()), ["PNR_KEY"],
+                          store.union_distinct)
     return outcomes.latest_pax(bookings, stored)
 
 

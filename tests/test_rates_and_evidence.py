@@ -99,12 +99,12 @@ def test_csv_reader_binds_by_name_and_maps_tokens(spark, scratch_dir):
 def test_store_upsert_is_idempotent(spark, scratch_dir):
     path = os.path.join(scratch_dir, "store")
     batch = spark.createDataFrame([("k", 1), ("k", 1), ("j", 2)], "k string, v int")
-    first = store.upsert(spark, path, batch, store.union_distinct)
-    second = store.upsert(spark, path, batch, store.union_distinct)
-    assert sorted(map(tuple, first.collect())) == sorted(map(tuple, second.collect())) == [("j", 2), ("k", 1)]
-    replaced = store.upsert(spark, path, spark.createDataFrame([("k", 5)], "k string, v int"),
+    first = sorted(map(tuple, store.upsert(spark, path, batch, ["k"], store.union_distinct).collect()))
+    second = sorted(map(tuple, store.upsert(spark, path, batch, ["k"], store.union_distinct).collect()))
+    assert first == second == [("j", 2), ("k", 1)]
+    replaced = store.upsert(spark, path, spark.createDataFrame([("k", 5)], "k string, v int"), ["k"],
                             store.replace_by_key(["k"]))
-    assert sorted(map(tuple, replaced.collect())) == [("j", 2), ("k", 5)]
+    assert sorted(map(tuple, replaced.select("k", "v").collect())) == [("j", 2), ("k", 5)]
 
 
 def test_incremental_refresh_equals_full_rates_and_ignores_a_repeated_batch(spark, sf_small, scratch_dir):
