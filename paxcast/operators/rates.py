@@ -8,8 +8,9 @@ All spec items are computed by ONE grouping-sets aggregate, so the
 training table is scanned once and pre-aggregated map-side before the
 shuffle (a hot agent or route is summed locally first). Rates are then
 attached with one left join per spec item. A rate table is broadcast only
-when its measured row count is below ``max_broadcast_rows``; larger ones
-use a shuffle join, where adaptive execution splits skewed keys.
+when its measured row count is below ``max_broadcast_rows``; a larger one
+is split by its own per-key row counts into a bounded broadcast part for
+hot keys and a shuffle join for the rest (see ``RateEncoder``).
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ DEFAULT_SPEC: list[tuple[str, ...]] = [
 
 LABEL = "FLOWN_STATUS"
 DEFAULT_MAX_BROADCAST_ROWS = 200_000
+# A key with at least this many training rows is "hot" and joined by broadcast.
+DEFAULT_HOT_KEY_ROWS = 1_000_000
 
 
 def rate_column(item: tuple[str, ...]) -> str:
@@ -120,49 +123,86 @@ def group_totals(rows: DataFrame, keys: list[str], label: str = LABEL) -> DataFr
 
 @dataclass
 class RateEncoder:
-    """Fitted rates of a spec, applied to training or scoring rows."""
+    """Fitted rates of a spec, applied to training or scoring rows.
+
+    Small rate tables are broadcast. A rate table above
+    ``max_broadcast_rows`` is split by its own row counts: keys holding at
+    least ``hot_key_rows`` training rows are broadcast (there are at most
+    total rows / ``hot_key_rows`` of them, a size bound that holds however
+    the data grows) and the rest are joined with a shuffle, where every key
+    holds fewer than ``hot_key_rows`` rows. Rows whose key is hot or NULL
+    get a spreading salt in that shuffle, so they never pile into one task.
+    """
 
     rates: DataFrame
     spec: list[tuple[str, ...]]
     sizes: dict[str, int]
+    rows: dict[str, int]
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS
+    hot_key_rows: int = DEFAULT_HOT_KEY_ROWS
 
     @classmethod
     def fit(cls, training_rows: DataFrame, spec: list[tuple[str, ...]] = DEFAULT_SPEC,
             label: str = LABEL, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
-            checkpoint: bool = True) -> "RateEncoder":
+            checkpoint: bool = True, hot_key_rows: int = DEFAULT_HOT_KEY_ROWS) -> "RateEncoder":
         rates = rate_tables(training_rows, spec, label)
         if checkpoint:
-            # The rate table is small and reused by every join: cut its lineage
-            # once in the shared checkpoint folder.
+            # The rate table is small next to the bookings and reused by every
+            # join: cut its lineage once in the shared checkpoint folder.
             rates = rates.checkpoint(eager=True)
-        return cls.from_table(rates, spec, max_broadcast_rows)
+        return cls.from_table(rates, spec, max_broadcast_rows, hot_key_rows)
 
     @classmethod
     def from_table(cls, rates: DataFrame, spec: list[tuple[str, ...]] = DEFAULT_SPEC,
-                   max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> "RateEncoder":
+                   max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+                   hot_key_rows: int = DEFAULT_HOT_KEY_ROWS) -> "RateEncoder":
         # One row per feature: a bounded aggregate.
-        sizes = {r["feature"]: r["n"] for r in
-                 rates.groupBy("feature").agg(F.count(F.lit(1)).alias("n")).collect()}
-        return cls(rates=rates, spec=spec, sizes=sizes, max_broadcast_rows=max_broadcast_rows)
+        stats = rates.groupBy("feature").agg(F.count(F.lit(1)).alias("n"),
+                                             F.sum("total_count").alias("rows")).collect()
+        return cls(rates=rates, spec=spec, sizes={r["feature"]: r["n"] for r in stats},
+                   rows={r["feature"]: r["rows"] for r in stats},
+                   max_broadcast_rows=max_broadcast_rows, hot_key_rows=hot_key_rows)
+
+    def _item(self, item: tuple[str, ...], rate_name: str, where=None) -> DataFrame:
+        table = self.rates.where(F.col("feature") == rate_column(item))
+        if where is not None:
+            table = table.where(where)
+        return table.select(*[F.col(c).alias(f"_key{i}") for i, c in enumerate(item)],
+                            F.col("percent").alias(rate_name))
 
     def item_table(self, item: tuple[str, ...]) -> DataFrame:
         """One item's rates with keys renamed ``_key0``, ``_key1``, ..."""
+        return self._item(item, rate_column(item))
+
+    def _join_small(self, rows: DataFrame, item: tuple[str, ...]) -> DataFrame:
+        table = F.broadcast(self.item_table(item))
+        cond = [F.col(c) == F.col(f"_key{i}") for i, c in enumerate(item)]
+        return rows.join(table, on=cond, how="left").drop(*[f"_key{i}" for i in range(len(item))])
+
+    def _join_large(self, rows: DataFrame, item: tuple[str, ...]) -> DataFrame:
         name = rate_column(item)
-        table = self.rates.where(F.col("feature") == name).select(
-            *[F.col(c).alias(f"_key{i}") for i, c in enumerate(item)],
-            F.col("percent").alias(name))
-        if self.sizes.get(name, 0) <= self.max_broadcast_rows:
-            table = F.broadcast(table)
-        return table
+        keys = [f"_key{i}" for i in range(len(item))]
+        cond = [F.col(c) == F.col(k) for c, k in zip(item, keys)]
+        hot = F.broadcast(self._item(item, "_hot_rate", F.col("total_count") >= self.hot_key_rows))
+        out = rows.join(hot, on=cond, how="left").drop(*keys)
+        spread = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        off_shuffle = F.col("_hot_rate").isNotNull() | reduce(lambda a, b: a | b, [F.col(c).isNull() for c in item])
+        out = out.withColumn("_salt", F.when(off_shuffle, F.pmod(F.monotonically_increasing_id(), F.lit(spread)) + 1)
+                             .otherwise(F.lit(0)))
+        cold = self._item(item, "_cold_rate", F.col("total_count") < self.hot_key_rows).withColumn(
+            "_cold_salt", F.lit(0))
+        out = out.join(cold, on=cond + [F.col("_salt") == F.col("_cold_salt")], how="left")
+        return out.withColumn(name, F.coalesce("_hot_rate", "_cold_rate")).drop(
+            *keys, "_salt", "_cold_salt", "_hot_rate", "_cold_rate")
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add one rate column per spec item; unseen or NULL keys give NULL."""
         out = rows
         for item in self.spec:
-            table = self.item_table(item)
-            cond = [F.col(c) == F.col(f"_key{i}") for i, c in enumerate(item)]
-            out = out.join(table, on=cond, how="left").drop(*[f"_key{i}" for i in range(len(item))])
+            if self.sizes.get(rate_column(item), 0) <= self.max_broadcast_rows:
+                out = self._join_small(out, item)
+            else:
+                out = self._join_large(out, item)
         return out
 
     def save(self, path: str) -> None:
@@ -170,8 +210,9 @@ class RateEncoder:
 
     @classmethod
     def load(cls, spark, path: str, spec: list[tuple[str, ...]] = DEFAULT_SPEC,
-             max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> "RateEncoder":
-        return cls.from_table(spark.read.parquet(path), spec, max_broadcast_rows)
+             max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+             hot_key_rows: int = DEFAULT_HOT_KEY_ROWS) -> "RateEncoder":
+        return cls.from_table(spark.read.parquet(path), spec, max_broadcast_rows, hot_key_rows)
 
 
 def merge_rate_counts(stored: DataFrame, batch: DataFrame,

@@ -123,3 +123,24 @@ def test_relational_jobs_have_no_python_in_the_plan(spark, sf_small):
     for job in (booking_jobs.rate_encode_train, evidence_jobs.evidence_flags, booking_jobs.group_totals):
         plan = job(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
         assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+
+
+def test_large_rate_tables_join_the_same_through_the_hot_key_split(spark, sf_small):
+    train = booking_jobs.load_training_bookings(spark, sf_small)
+    score = booking_jobs.load_parquet_dataset(spark, sf_small, "score").bookings
+    small = rates.RateEncoder.fit(train)
+    # Force every item through the split: nothing counts as small, keys with 50+ rows are hot.
+    split = rates.RateEncoder.from_table(small.rates, max_broadcast_rows=0, hot_key_rows=50)
+    cols = ["REC_LOCATOR", "PNR_CREATION_DATE", "PAX"] + rates.rate_columns()
+    for rows in (train, score):
+        a = small.transform(rows).select(*cols)
+        b = split.transform(rows).select(*cols)
+        assert a.count() == b.count() == rows.count()
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = split.transform(score)._jdf.queryExecution().executedPlan().treeString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "SortMergeJoin" in plan
