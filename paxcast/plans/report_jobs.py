@@ -124,3 +124,33 @@ def top_routes(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     top = counts.orderBy(F.col("bookings").desc(), F.col("OD").asc()).limit(k)
     w = Window.orderBy(F.col("bookings").desc(), F.col("OD").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "OD", "bookings")
+
+
+def evidence_lift(spark: SparkSession, root: str) -> DataFrame:
+    """Training bookings and their flown share by evidence kind: none, ticket only, request only, both.
+
+    Shows how much a ticket or a service request says about the outcome,
+    which is what justifies overriding predictions with evidence.
+    """
+    train = with_raw_features(read_table(spark, root, "group_pnr"), labelled=True)
+    tickets = with_key(read_table(spark, root, "pnr_ticket"), "PNR", "PNR_CREATION_DATE")
+    requests = with_key(read_table(spark, root, "pnr_ssr"), "PNR", "BOOKING_DATE")
+    flagged = evidence.add_evidence_flags(train, tickets, requests)
+    kind = (F.when(F.col("has_ticket") & F.col("has_ssr"), F.lit("both"))
+            .when(F.col("has_ticket"), F.lit("ticket"))
+            .when(F.col("has_ssr"), F.lit("request")).otherwise(F.lit("none")))
+    return flagged.groupBy(kind.alias("evidence")).agg(F.count(F.lit(1)).alias("bookings"),
+                                                       F.avg("FLOWN_STATUS").alias("flown_share"))
+
+
+EVIDENCE_LIFT_SQL = f"""
+WITH t AS (SELECT DISTINCT {q.key_sql('PNR', 'PNR_CREATION_DATE')} AS k FROM pnr_ticket),
+r AS (SELECT DISTINCT {q.key_sql('PNR', 'BOOKING_DATE')} AS k FROM pnr_ssr),
+b AS (SELECT {q.key_sql('REC_LOCATOR', 'PNR_CREATION_DATE')} AS k, {q.flown_sql()} AS f FROM group_pnr),
+e AS (SELECT f, k IN (SELECT k FROM t WHERE k IS NOT NULL) AS ht, k IN (SELECT k FROM r WHERE k IS NOT NULL) AS hr
+      FROM b)
+SELECT CASE WHEN coalesce(ht, false) AND coalesce(hr, false) THEN 'both' WHEN coalesce(ht, false) THEN 'ticket'
+            WHEN coalesce(hr, false) THEN 'request' ELSE 'none' END AS evidence,
+       count(*) AS bookings, avg(f) AS flown_share
+FROM e GROUP BY 1
+"""
