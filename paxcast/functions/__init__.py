@@ -1,0 +1 @@
+"""Column expressions for booking tables, and DuckDB spellings of the same rules."""

@@ -1,0 +1 @@
+"""DataFrame operators: rates, evidence, profiles, sampling, neighbours, models, metrics, images."""

@@ -221,7 +221,7 @@ RATE_TABLE_ALL_SPECS_SQL = (f"WITH tf AS ({q.train_features_cte()}) "
                             + " UNION ALL ".join(_rate_item_sql(item) for item in rates.DEFAULT_SPEC))
 
 
-def _encode_sql(source: str, labelled: bool, with_position: bool = False) -> str:
+def encode_sql(source: str, labelled: bool, with_position: bool = False) -> str:
     """Rate features of ``source`` rows; with ``with_position`` also each row's 0-based file position."""
     joins, cols = [], []
     for i, item in enumerate(rates.DEFAULT_SPEC):
@@ -244,7 +244,7 @@ def rate_encode_train(spark: SparkSession, root: str) -> DataFrame:
     return encoder.transform(train).select("REC_LOCATOR", "PNR_CREATION_DATE", *rates.rate_columns())
 
 
-RATE_ENCODE_TRAIN_SQL = _encode_sql("group_pnr", True)
+RATE_ENCODE_TRAIN_SQL = encode_sql("group_pnr", True)
 
 
 def rate_encode_score(spark: SparkSession, root: str) -> DataFrame:
@@ -255,7 +255,7 @@ def rate_encode_score(spark: SparkSession, root: str) -> DataFrame:
     return encoder.transform(score).select("REC_LOCATOR", "PNR_CREATION_DATE", *rates.rate_columns())
 
 
-RATE_ENCODE_SCORE_SQL = _encode_sql("group_pnr_score", False)
+RATE_ENCODE_SCORE_SQL = encode_sql("group_pnr_score", False)
 
 
 def mean_impute_score(spark: SparkSession, root: str) -> DataFrame:
@@ -422,4 +422,4 @@ RATE_COVERAGE_SCORE_SQL = (f"WITH e AS ({RATE_ENCODE_SCORE_SQL}) " + " UNION ALL
 
 FEATURE_MATRIX_SQL = ("SELECT REC_LOCATOR, PNR_CREATION_DATE, ["
                       + ", ".join(f"coalesce({c}, avg({c}) OVER ())" for c in rates.rate_columns())
-                      + f"] AS features, FLOWN_STATUS AS label FROM ({_encode_sql('group_pnr', True, True)})")
+                      + f"] AS features, FLOWN_STATUS AS label FROM ({encode_sql('group_pnr', True, True)})")

@@ -222,13 +222,13 @@ def batch_predict(spark: SparkSession, root: str, model_name: str = "XGB",
 def _vectors_sql() -> str:
     """CTEs ``tv`` (training vectors, training-mean filled) and ``sv`` (scoring vectors, scoring-mean
     filled), each with the row's 0-based file position."""
-    from paxcast.plans.booking_jobs import _encode_sql
+    from paxcast.plans.booking_jobs import encode_sql
     cols = rates.rate_columns()
     tfill = ", ".join(f"round(coalesce({c}, avg({c}) OVER ()), 6)" for c in cols)
     sfill = ", ".join(f"round(coalesce({c}, avg({c}) OVER ()), 6)" for c in cols)
     return (f"tv AS (SELECT pos AS train_row, [{tfill}] AS f, FLOWN_STATUS AS train_label "
-            f"FROM ({_encode_sql('group_pnr', True, True)})), "
-            f"sv AS (SELECT pos AS score_row, [{sfill}] AS f FROM ({_encode_sql('group_pnr_score', False, True)}))")
+            f"FROM ({encode_sql('group_pnr', True, True)})), "
+            f"sv AS (SELECT pos AS score_row, [{sfill}] AS f FROM ({encode_sql('group_pnr_score', False, True)}))")
 
 
 def _pairs_sql() -> str:

@@ -1,0 +1 @@
+"""Structured Streaming jobs over booking, ticket and frame feeds."""
