@@ -19,6 +19,7 @@ from paxcast.functions import booking_columns as bc
 from paxcast.functions import sql_fragments as q
 from paxcast.operators import evidence, features, metrics, models, neighbors, outcomes, rates, sampling
 from paxcast.plans import evidence_jobs
+from paxcast.plans.booking_jobs import encode_sql
 from paxcast.session import work_dir
 from paxcast.sources.bookings import with_key, with_raw_features
 from paxcast.sources.tables import read_positioned, read_table
@@ -34,6 +35,8 @@ class ModelInputs:
     encoder: rates.RateEncoder
     train: DataFrame      # row_id, REC_LOCATOR, PNR_CREATION_DATE, features, label
     score: DataFrame      # row_id, REC_LOCATOR, PNR_CREATION_DATE, inc_agent_no, PNR_KEY, features
+    train_means: dict     # training mean of each rate column
+    model_score: DataFrame | None = None  # score, with columns no scoring row fills taken from training
 
 
 def training_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -44,15 +47,17 @@ def scoring_rows(spark: SparkSession, root: str) -> DataFrame:
     return with_raw_features(read_positioned(spark, root, "group_pnr_score", ID), labelled=False)
 
 
-def training_vectors(encoder: rates.RateEncoder, train_rows: DataFrame) -> DataFrame:
-    """Rate features of training rows, gaps filled with training means, as an array."""
-    encoded = encoder.transform(train_rows)
-    return features.feature_matrix(encoded, keep=[ID, "REC_LOCATOR", "PNR_CREATION_DATE"])
-
+def scoring_vectors(encoder: rates.RateEncoder, score_rows: DataFrame,
+                    fallback: dict | None = None) -> DataFrame:
+    """Training rates on scoring rows, gaps filled with scoring means, as an array.
 
-def scoring_vectors(encoder: rates.RateEncoder, score_rows: DataFrame) -> DataFrame:
-    """Training rates on scoring rows, gaps filled with scoring means, as an array."""
+    A column that no scoring row has stays NULL, unless ``fallback`` (the
+    training means a model was fitted with) is given: a model needs a
+    number there, and the training mean is the value it saw for gaps.
+    """
     encoded = features.mean_impute(encoder.transform(score_rows))
+    if fallback:
+        encoded = features.fill_means(encoded, fallback)
     return encoded.select(ID, "REC_LOCATOR", "PNR_CREATION_DATE", "inc_agent_no", "PNR_KEY",
                           features.feature_array())
 
@@ -60,9 +65,17 @@ def scoring_vectors(encoder: rates.RateEncoder, score_rows: DataFrame) -> DataFr
 def model_inputs(spark: SparkSession, root: str, with_score: bool = True) -> ModelInputs:
     train_rows = training_rows(spark, root)
     encoder = rates.RateEncoder.fit(train_rows)
-    train = training_vectors(encoder, train_rows).checkpoint(eager=True)
-    score = scoring_vectors(encoder, scoring_rows(spark, root)) if with_score else None
-    return ModelInputs(encoder, train, score)
+    encoded = encoder.transform(train_rows)
+    means = features.column_means(encoded, rates.rate_columns())
+    train = features.fill_means(encoded, means).select(
+        ID, "REC_LOCATOR", "PNR_CREATION_DATE", features.feature_array(),
+        F.col("FLOWN_STATUS").cast("int").alias("label")).checkpoint(eager=True)
+    score = model_score = None
+    if with_score:
+        rows = scoring_rows(spark, root)
+        score = scoring_vectors(encoder, rows)
+        model_score = scoring_vectors(encoder, rows, means)
+    return ModelInputs(encoder, train, score, means, model_score)
 
 
 def minority_neighbours(rows: DataFrame, k: int = 5) -> DataFrame:
@@ -173,7 +186,7 @@ def classify(spark: SparkSession, root: str, name: str, model_dir: str | None =
     inputs, balanced = balanced_training(spark, root)
     model = models.fit(name, balanced, ID, SEED, gbt_rounds)
     model.save(model_dir or work_dir(spark, f"model-{name.lower()}"))
-    scored = model.predict(inputs.score, ID)
+    scored = model.predict(inputs.model_score, ID)
     return scored.select("REC_LOCATOR", "PNR_CREATION_DATE", F.col("prediction").cast("int"))
 
 
@@ -213,7 +226,7 @@ def batch_predict(spark: SparkSession, root: str, model_name: str = "XGB",
         classify(spark, root, model_name, model_dir)
     inputs = model_inputs(spark, root)
     model = models.FittedModel.load(spark, model_name, model_dir, ID)
-    scored = model.predict(inputs.score, ID)
+    scored = model.predict(inputs.model_score, ID)
     return scored.select("REC_LOCATOR", "PNR_CREATION_DATE", F.col("prediction").cast("int").alias("FLOWN_STATUS"))
 
 
@@ -222,7 +235,6 @@ def batch_predict(spark: SparkSession, root: str, model_name: str = "XGB",
 def _vectors_sql() -> str:
     """CTEs ``tv`` (training vectors, training-mean filled) and ``sv`` (scoring vectors, scoring-mean
     filled), each with the row's 0-based file position."""
-    from paxcast.plans.booking_jobs import encode_sql
     cols = rates.rate_columns()
     tfill = ", ".join(f"round(coalesce({c}, avg({c}) OVER ()), 6)" for c in cols)
     sfill = ", ".join(f"round(coalesce({c}, avg({c}) OVER ()), 6)" for c in cols)
@@ -328,7 +340,7 @@ def model_comparison(spark: SparkSession, root: str, names: list[str] | None = N
     names = names or models.MODEL_NAMES
     inputs, balanced = balanced_training(spark, root)
     with_folds = sampling.assign_folds(balanced, ID, "label", 10, SEED).checkpoint(eager=True)
-    score_keyed = inputs.score.checkpoint(eager=True)
+    score_keyed = inputs.model_score.checkpoint(eager=True)
     tickets = with_key(read_table(spark, root, "pnr_ticket"), "PNR", "PNR_CREATION_DATE")
     requests = with_key(read_table(spark, root, "pnr_ssr"), "PNR", "BOOKING_DATE")
     flagged = evidence.add_evidence_flags(score_keyed, tickets, requests).checkpoint(eager=True)
