@@ -23,6 +23,8 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Checkpointed inputs of fits and propagation rounds are dropped once unreferenced.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state (distinct evidence facts, per-key counts) can outgrow memory.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
