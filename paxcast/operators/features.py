@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,8 +59,3 @@ def feature_matrix(encoded: DataFrame, cols: list[str] | None = None,
     cols = cols or rate_columns()
     filled = mean_impute(encoded, cols)
     return filled.select(*(keep or []), feature_array(cols), F.col(label).cast("int").alias("label"))
-
-
-def to_ml_vector(df: DataFrame, array_col: str = "features", out: str = "features") -> DataFrame:
-    """Array column to an MLlib dense vector (JVM-side, no Python UDF)."""
-    return df.withColumn(out, array_to_vector(F.col(array_col)))

@@ -9,7 +9,6 @@ transfer for the few Pandas UDFs.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -80,12 +79,3 @@ def work_dir(spark: SparkSession, name: str, fresh: bool = True) -> str:
     root = checkpoint_root(spark)
     suffix = f"{name}-{uuid.uuid4().hex[:12]}" if fresh else name
     return f"{root}/paxcast-work/{suffix}"
-
-
-def local_path(path: str) -> str | None:
-    """The file-system path behind a ``file:`` URI or plain path, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
