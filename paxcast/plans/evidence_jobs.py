@@ -256,3 +256,43 @@ WITH b AS (SELECT {q.key_sql('REC_LOCATOR', 'PNR_CREATION_DATE')} AS k, PAX FROM
 SELECT bk.k AS PNR_KEY, booked_pax, coalesce(hl.lp, booked_pax) AS latest_pax, coalesce(changes, 0) AS changes
 FROM bk LEFT JOIN hl ON bk.k = hl.k
 """
+
+
+def pax_attrition_by_agent(spark: SparkSession, root: str) -> DataFrame:
+    """Per agent: training bookings with a key, booked and current passengers, and the share lost.
+
+    A group that shrinks between booking and departure is a classic sign
+    of a cancellation to come; this puts the change history to work per
+    agent. Current counts come from ``latest_pax`` (latest change, else
+    the booked count); each (agent, booking key) pair counts once.
+    """
+    train = with_key(read_table(spark, root, "group_pnr"), "REC_LOCATOR", "PNR_CREATION_DATE")
+    hist = with_key(read_table(spark, root, "pnr_pax_hist"), "PNR", "BOOKING_DATE")
+    current = outcomes.latest_pax(train.select("PNR_KEY", "PAX"), hist)
+    pairs = (train.where(F.col("inc_agent_no").isNotNull() & F.col("PNR_KEY").isNotNull())
+             .select("inc_agent_no", "PNR_KEY").distinct())
+    joined = pairs.join(current, "PNR_KEY")
+    return (joined.groupBy("inc_agent_no")
+            .agg(F.count(F.lit(1)).alias("bookings"),
+                 F.sum("booked_pax").cast("bigint").alias("booked_pax"),
+                 F.sum("latest_pax").cast("bigint").alias("latest_pax"),
+                 F.count_if(F.col("changes") > 0).alias("with_changes"))
+            .withColumn("attrition", F.when(F.col("booked_pax") > 0,
+                                            1 - F.col("latest_pax") / F.col("booked_pax"))))
+
+
+PAX_ATTRITION_BY_AGENT_SQL = f"""
+WITH b AS (SELECT {q.key_sql('REC_LOCATOR', 'PNR_CREATION_DATE')} AS k, PAX, inc_agent_no FROM group_pnr),
+bk AS (SELECT k, max(PAX) AS booked_pax FROM b WHERE k IS NOT NULL GROUP BY k),
+h AS (SELECT DISTINCT {q.key_sql('PNR', 'BOOKING_DATE')} AS k, PNR, BOOKING_DATE, CHANGE_TS, PAX, CHANGE_SOURCE
+      FROM pnr_pax_hist),
+hl AS (SELECT k, arg_max(PAX, (CHANGE_TS, -PAX)) FILTER (WHERE PAX IS NOT NULL) AS lp, count(*) AS changes
+       FROM h WHERE k IS NOT NULL GROUP BY k),
+cur AS (SELECT bk.k, booked_pax, coalesce(hl.lp, booked_pax) AS latest_pax, coalesce(changes, 0) AS changes
+        FROM bk LEFT JOIN hl ON bk.k = hl.k),
+p AS (SELECT DISTINCT inc_agent_no, k FROM b WHERE inc_agent_no IS NOT NULL AND k IS NOT NULL)
+SELECT inc_agent_no, count(*) AS bookings, CAST(sum(booked_pax) AS BIGINT) AS booked_pax,
+       CAST(sum(latest_pax) AS BIGINT) AS latest_pax, count(*) FILTER (WHERE changes > 0) AS with_changes,
+       CASE WHEN sum(booked_pax) > 0 THEN 1 - sum(latest_pax) / sum(booked_pax) END AS attrition
+FROM p JOIN cur ON p.k = cur.k GROUP BY inc_agent_no
+"""

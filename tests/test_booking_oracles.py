@@ -42,6 +42,7 @@ CASES = [
     ("latest_actuals", ej.latest_actuals, ej.LATEST_ACTUALS_SQL),
     ("score_actuals", ej.score_actuals, ej.SCORE_ACTUALS_SQL),
     ("latest_pax_per_booking", ej.latest_pax_per_booking, ej.LATEST_PAX_PER_BOOKING_SQL),
+    ("pax_attrition_by_agent", ej.pax_attrition_by_agent, ej.PAX_ATTRITION_BY_AGENT_SQL),
 ]
 
 
