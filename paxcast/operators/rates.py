@@ -6,11 +6,12 @@ encoder replaces each booking's categories with those rates.
 
 All spec items are computed by ONE grouping-sets aggregate, so the
 training table is scanned once and pre-aggregated map-side before the
-shuffle (a hot agent or route is summed locally first). Rates are then
-attached with one left join per spec item. A rate table is broadcast only
-when its measured row count is below ``max_broadcast_rows``; a larger one
-is split by its own per-key row counts into a bounded broadcast part for
-hot keys and a shuffle join for the rest (see ``RateEncoder``).
+shuffle (a hot agent or route is summed locally first). A rate table is
+broadcast only when its measured row count is below ``max_broadcast_rows``.
+Larger ones are joined to the rows' distinct key combinations, and the rows
+are joined back once, so they are shuffled once however many large tables
+there are; every shuffle join splits hot keys into a bounded broadcast part
+and salts their rows in the rest (see ``RateEncoder``).
 """
 
 from __future__ import annotations
@@ -195,15 +196,57 @@ class RateEncoder:
         return out.withColumn(name, F.coalesce("_hot_rate", "_cold_rate")).drop(
             *keys, "_salt", "_cold_salt", "_hot_rate", "_cold_rate")
 
+    def _join_through_key_combinations(self, rows: DataFrame, items: list[tuple[str, ...]]) -> DataFrame:
+        """Attach several large items' rates with one shuffle of the rows.
+
+        The rows are reduced to their distinct combinations of the items'
+        key columns, with a row count per combination (combined map-side).
+        Each item's rates are joined to that narrow table, and the rows are
+        joined back to it once, NULL-safely, so the wide rows cross one
+        shuffle instead of one per item. Combinations holding at least
+        ``hot_key_rows`` rows (at most rows / ``hot_key_rows`` of them) are
+        broadcast; the rest are shuffle-joined, and the rows of hot
+        combinations carry a spreading salt there so none piles into one task.
+        """
+        keys = spec_key_columns(items)
+        names = [rate_column(item) for item in items]
+        combos = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+        for item in items:
+            combos = self._join_large(combos, item)
+        side = [f"_combo{i}" for i in range(len(keys))]
+        cond = [F.col(c).eqNullSafe(F.col(s)) for c, s in zip(keys, side)]
+
+        def part(where: Column, prefix: str) -> DataFrame:
+            return combos.where(where).select(*[F.col(c).alias(s) for c, s in zip(keys, side)],
+                                              *[F.col(n).alias(prefix + n) for n in names])
+
+        hot = part(F.col("_rows") >= self.hot_key_rows, "_hot_").withColumn("_is_hot", F.lit(True))
+        out = rows.join(F.broadcast(hot), on=cond, how="left").drop(*side)
+        spread = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        out = out.withColumn("_salt", F.when(F.col("_is_hot"), F.pmod(F.monotonically_increasing_id(), F.lit(spread)) + 1)
+                             .otherwise(F.lit(0)))
+        cold = part(F.col("_rows") < self.hot_key_rows, "_cold_").withColumn("_cold_salt", F.lit(0))
+        out = out.join(cold, on=cond + [F.col("_salt") == F.col("_cold_salt")], how="left")
+        return out.select(*rows.columns,
+                          *[F.coalesce(F.col("_hot_" + n), F.col("_cold_" + n)).alias(n) for n in names])
+
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Add one rate column per spec item; unseen or NULL keys give NULL."""
+        """Add one rate column per spec item; unseen or NULL keys give NULL.
+
+        Small items are broadcast joins. One large item is joined directly;
+        several large items go through the rows' distinct key combinations,
+        so the rows are shuffled once however many large items there are.
+        """
+        large = [item for item in self.spec if self.sizes.get(rate_column(item), 0) > self.max_broadcast_rows]
         out = rows
         for item in self.spec:
-            if self.sizes.get(rate_column(item), 0) <= self.max_broadcast_rows:
+            if item not in large:
                 out = self._join_small(out, item)
-            else:
-                out = self._join_large(out, item)
-        return out
+        if len(large) == 1:
+            out = self._join_large(out, large[0])
+        elif large:
+            out = self._join_through_key_combinations(out, large)
+        return out.select(*rows.columns, *rate_columns(self.spec))
 
     def save(self, path: str) -> None:
         self.rates.write.mode("overwrite").parquet(path)

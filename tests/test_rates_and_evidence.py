@@ -144,3 +144,54 @@ def test_large_rate_tables_join_the_same_through_the_hot_key_split(spark, sf_sma
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert "SortMergeJoin" in plan
+
+
+def _exchanges_carrying(df, column):
+    """Shuffle exchanges in the physical plan whose output includes ``column``."""
+    plan = df._jdf.queryExecution().executedPlan()
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        plan = plan.initialPlan()
+    found, stack = [], [plan]
+    while stack:
+        node = stack.pop()
+        children = node.children()
+        stack.extend(children.apply(i) for i in range(children.size()))
+        if node.nodeName() == "Exchange":
+            out = node.output()
+            if column in [out.apply(i).name() for i in range(out.size())]:
+                found.append(node)
+    return found
+
+
+def test_several_large_rate_tables_shuffle_the_rows_once(spark, sf_small):
+    train = booking_jobs.load_training_bookings(spark, sf_small)
+    split = rates.RateEncoder.from_table(rates.RateEncoder.fit(train).rates, max_broadcast_rows=0, hot_key_rows=50)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        encoded = split.transform(train)
+        assert len(_exchanges_carrying(encoded, "REC_LOCATOR")) == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_key_combination_join_matches_broadcast_join_with_null_and_hot_keys(spark):
+    spec = [("agent",), ("route",), ("agent", "route")]
+    # Agent 1 on route A is a hot combination; NULL agents and routes appear in both tables.
+    train_rows = [(1, "A", 1)] * 5 + [(1, "A", 0)] * 3 + [(1, "B", 0), (2, "B", 1), (None, "A", 1),
+                                                          (2, None, 0), (None, None, 1)]
+    train = spark.createDataFrame(train_rows, "agent int, route string, FLOWN_STATUS int")
+    score_rows = [(i, 1, "A") for i in range(6)] + [(6, 2, "B"), (7, None, "A"), (8, 2, None), (9, None, None),
+                                                    (10, 3, "C"), (11, 1, "B"), (11, 1, "B")]
+    score = spark.createDataFrame(score_rows, "i int, agent int, route string")
+    small = rates.RateEncoder.fit(train, spec, checkpoint=False)
+    split = rates.RateEncoder.from_table(small.rates, spec, max_broadcast_rows=0, hot_key_rows=3)
+    a = small.transform(score)
+    b = split.transform(score)
+    assert a.columns == b.columns == ["i", "agent", "route"] + rates.rate_columns(spec)
+    assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
+    got = {r["i"]: r for r in b.collect()}
+    assert got[0]["agent_route_FLOWN_RATE"] == 5 / 8
+    assert got[7]["agent_FLOWN_RATE"] is None and got[7]["route_FLOWN_RATE"] == 6 / 9
+    assert got[9]["agent_route_FLOWN_RATE"] is None and got[10]["route_FLOWN_RATE"] is None
+    assert b.count() == len(score_rows)
