@@ -22,7 +22,7 @@ from pyspark.ml.classification import (DecisionTreeClassificationModel, Decision
                                        MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier,
                                        NaiveBayes, NaiveBayesModel, RandomForestClassificationModel,
                                        RandomForestClassifier)
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -83,11 +83,20 @@ class FittedModel:
     refs: DataFrame | None = None
     id_col: str = "row_id"
 
-    def predict(self, rows: DataFrame, id_col: str | None = None) -> DataFrame:
-        """``rows`` with an int ``prediction`` column added; rows keep all columns."""
+    def predict(self, rows: DataFrame, id_col: str | None = None, score: str | None = None) -> DataFrame:
+        """``rows`` with an int ``prediction`` column added; rows keep all columns.
+
+        With ``score``, a double column of that name ranks rows by how likely
+        the model finds class 1: the class-1 probability where the model
+        gives one, the class-1 raw margin for the SVM, the share of flown
+        neighbours for k-NN.
+        """
         if self.name == "KNN":
-            return knn_predict(self.refs, rows, id_col or self.id_col, self.id_col)
+            return knn_predict(self.refs, rows, id_col or self.id_col, self.id_col, score=score)
         scored = self.model.transform(_ml_input(rows))
+        if score:
+            source = "probability" if "probability" in scored.columns else "rawPrediction"
+            scored = scored.withColumn(score, vector_to_array(F.col(source))[1])
         return scored.withColumn("prediction", F.col("_pred").cast("int")).drop(
             "_vec", "_label_d", "_pred", "rawPrediction", "probability")
 
@@ -139,10 +148,15 @@ def knn_votes(refs: DataFrame, rows: DataFrame, row_id: str, ref_id: str = "row_
 
 
 def knn_predict(refs: DataFrame, rows: DataFrame, row_id: str, ref_id: str = "row_id",
-                k: int = KNN_K) -> DataFrame:
-    """Majority vote of the k nearest references; rows without neighbours get NULL."""
+                k: int = KNN_K, score: str | None = None) -> DataFrame:
+    """Majority vote of the k nearest references; rows without neighbours get NULL.
+
+    With ``score``, that column holds the share of flown votes.
+    """
     votes = knn_votes(refs, rows, row_id, ref_id, k)
     joined = rows.join(votes, F.col(row_id).cast("long") == F.col("qid"), "left").drop("qid")
+    if score:
+        joined = joined.withColumn(score, F.col("votes").cast("double") / k)
     return joined.withColumn("prediction", F.when(F.col("votes").isNotNull(),
                                                   (F.col("votes") * 2 > k).cast("int"))).drop("votes")
 

@@ -357,3 +357,40 @@ def model_comparison(spark: SparkSession, root: str, names: list[str] | None = N
     with ThreadPoolExecutor(max_workers=max(1, model_parallelism)) as pool:
         rows = list(pool.map(compare, names))
     return spark.createDataFrame(rows, "model string, cv_mean double, cv_spread double, score_accuracy double")
+
+
+def balanced_score_report(spark: SparkSession, root: str, names: list[str] | None = None,
+                          gbt_rounds: int = 100, model_parallelism: int = 4) -> DataFrame:
+    """Per model: recall of each class, balanced accuracy, accuracy and ROC area on the scoring set.
+
+    Each model is fitted once on the SMOTE-balanced training rows and scores
+    the scoring bookings; the evidence override is applied and every
+    prediction is matched to the latest known outcome of its booking key.
+    Balanced accuracy (the mean of the two recalls) and the ROC area are the
+    measures a class-balanced fit aims at, where plain accuracy rewards
+    predicting the larger class. The ROC area ranks the model's own score,
+    before the override.
+    """
+    names = names or models.MODEL_NAMES
+    inputs, balanced = balanced_training(spark, root)
+    n_rows = balanced.count()
+    tickets = with_key(read_table(spark, root, "pnr_ticket"), "PNR", "PNR_CREATION_DATE")
+    requests = with_key(read_table(spark, root, "pnr_ssr"), "PNR", "BOOKING_DATE")
+    flagged = evidence.add_evidence_flags(inputs.model_score, tickets, requests).checkpoint(eager=True)
+    latest = outcomes.latest_outcomes(evidence_jobs.actuals_keyed(spark, root))
+    actual = latest.select(F.col(outcomes.KEY).alias("_ok"), bc.flown_label("PNR_TYPE").alias("label")) \
+        .checkpoint(eager=True)
+
+    def report(name: str):
+        model = models.fit(name, balanced, ID, SEED, gbt_rounds, n_rows=n_rows)
+        final = evidence.override_with_evidence(model.predict(flagged, ID, score="score"), "prediction", "prediction")
+        pairs = final.join(actual, F.col(outcomes.KEY) == F.col("_ok")).select(
+            "label", "prediction", "score").checkpoint(eager=True)
+        row = metrics.balanced_scores(pairs).first()
+        return (name, row["rows"], row["flown_recall"], row["cancelled_recall"], row["balanced_accuracy"],
+                row["accuracy"], metrics.area_under_roc(pairs))
+
+    with ThreadPoolExecutor(max_workers=max(1, model_parallelism)) as pool:
+        rows = list(pool.map(report, names))
+    return spark.createDataFrame(rows, "model string, matched bigint, flown_recall double, cancelled_recall double, "
+                                       "balanced_accuracy double, accuracy double, roc_auc double")

@@ -82,3 +82,34 @@ def test_cross_validation_gives_one_score_per_fold(spark):
     assert [r["fold"] for r in rows] == list(range(10))
     assert sum(r["rows"] for r in rows) == 200
     assert all(r["accuracy"] == 1.0 for r in rows)
+
+
+def _brute_auc(pairs):
+    """Share of (flown, cancelled) pairs the score orders right, ties counting half."""
+    pos = [s for y, s in pairs if y == 1 and s is not None]
+    neg = [s for y, s in pairs if y == 0 and s is not None]
+    wins = sum(1.0 if p > n else 0.5 if p == n else 0.0 for p in pos for n in neg)
+    return wins / (len(pos) * len(neg))
+
+
+def test_balanced_scores_and_roc_area_by_brute_force(spark):
+    scored = [(1, 1, 0.9), (1, 1, 0.7), (1, 0, 0.4), (1, 0, 0.4), (0, 0, 0.4), (0, 0, 0.1),
+              (0, 1, 0.8), (0, 0, 0.1), (1, 1, None), (0, 0, 0.2)]
+    df = spark.createDataFrame(scored, "label int, prediction int, score double")
+    row = metrics.balanced_scores(df).first()
+    assert row["rows"] == 10
+    assert row["flown_recall"] == pytest.approx(3 / 5) and row["cancelled_recall"] == pytest.approx(4 / 5)
+    assert row["balanced_accuracy"] == pytest.approx(0.7) and row["accuracy"] == pytest.approx(0.7)
+    assert metrics.area_under_roc(df) == pytest.approx(_brute_auc([(y, s) for y, _, s in scored]))
+    one_class = df.where("label = 1")
+    assert metrics.area_under_roc(one_class) is None
+    assert metrics.balanced_scores(one_class).first()["balanced_accuracy"] is None
+
+
+@pytest.mark.parametrize("name", ["LR", "SVM", "KNN", "XGB"])
+def test_model_score_ranks_the_classes_apart(spark, name):
+    data = _separable(spark, 60)
+    model = models.fit(name, data, "row_id", 42, gbt_rounds=5)
+    scored = model.predict(data, "row_id", score="score")
+    assert scored.where("score IS NULL").count() == 0
+    assert metrics.area_under_roc(scored) == pytest.approx(1.0)
