@@ -81,7 +81,7 @@ def _blocks(condition: Column) -> Column:
     return F.greatest(F.lit(1), F.ceil(F.count_if(condition) / BLOCK)).cast("int")
 
 
-def confirmed_links(groups: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+def confirmed_links(groups: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Links (a, b) between each group's probes and its other texts, decided on full shingle sets.
 
     ``groups`` has a row (grp, doc_id, side, probe) per text of a group. Texts of the same side are
@@ -114,7 +114,6 @@ def confirmed_links(groups: DataFrame, docs: DataFrame, size: int, percent: int)
                            F.explode(all_of("probe_blocks")).alias("p"), own("text_blocks").alias("t"))
     as_probe = dealt.where("probe").select("grp", "doc_id", "side", F.lit(True).alias("as_probe"),
                                            own("probe_blocks").alias("p"), F.explode(all_of("text_blocks")).alias("t"))
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
     return (as_text.union(as_probe).join(texts, "doc_id").groupBy("grp", "p", "t")
             .applyInArrow(compare, "a long, b long"))
 
@@ -143,9 +142,11 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     buckets = saved(bands.join(shared, "band"), "buckets")
 
     stars = saved(buckets.where("doc_id != lead").select(F.col("lead").alias("grp"), "doc_id").distinct(), "stars")
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = saved(texts.join(buckets.select("doc_id").distinct(), "doc_id", "left_semi"), "candidate-texts")
     groups = (stars.select("grp", "doc_id", F.col("doc_id").alias("side"), F.lit(False).alias("probe"))
               .union(stars.select("grp", "grp", "grp", F.lit(True)).distinct()))
-    links = saved(confirmed_links(groups, docs, size, percent), "links")
+    links = saved(confirmed_links(groups, texts, size, percent), "links")
     parts = connected_components(links)
 
     side = lambda frame, node, name: (frame.join(parts.select(F.col("node").alias(node), F.col("component").alias(name)), node, "left")
@@ -154,7 +155,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     mixed = placed.groupBy("band").agg(F.min("side").alias("low"), F.max("side").alias("high")).where("low != high").select("band")
     open_groups = saved(placed.join(mixed, "band").select("grp", "doc_id", "side").distinct()
                         .withColumn("probe", F.col("side") != F.col("grp")), "open-groups")
-    more = confirmed_links(open_groups, docs, size, percent)
+    more = confirmed_links(open_groups, texts, size, percent)
     parts = connected_components(links.union(more).union(repeated))
 
     of_first = firsts.join(parts, F.col("first") == F.col("node"), "left").select("set_key", F.coalesce("component", "first").alias("component"))
