@@ -7,8 +7,8 @@ that task keeps only the best ``k`` references per query row. A final
 ``row_number`` per query row over its (number of reference blocks x k)
 candidates gives the global answer. Memory per task is bounded by the
 block size; total work stays quadratic, which is what exactness costs.
-For inputs where that is too much, ``approximate_neighbours`` uses
-MLlib's random-projection LSH.
+For inputs where that is too much, ``approximate_neighbours`` looks only
+into the cells nearest to each query.
 
 Distances are Euclidean over features rounded to six decimals, with
 squared differences added in feature order; ties go to the smaller
@@ -103,26 +103,49 @@ def nearest_neighbours(queries: DataFrame, refs: DataFrame, k: int = 5, query_id
 
 
 def approximate_neighbours(queries: DataFrame, refs: DataFrame, k: int = 5, query_id: str = "qid",
-                           ref_id: str = "rid", features: str = "features", bucket_length: float = 0.05,
-                           num_tables: int = 4, radius: float = 0.25, seed: int = 42) -> DataFrame:
-    """Approximate k nearest neighbours with random-projection LSH.
-
-    Candidate pairs come from ``approxSimilarityJoin`` within ``radius``;
-    only pairs sharing a hash bucket are compared, so the cost follows the
-    bucket sizes instead of the full cross product. Rows without a
-    candidate inside the radius get fewer than ``k`` neighbours.
+                           ref_id: str = "rid", features: str = "features", probes: int = 12,
+                           max_cells: int = 1024, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Approximate k nearest neighbours through cells around pivot vectors.
+
+    Every reference row belongs to the cell of its nearest pivot; about the
+    square root of the row count, at most ``max_cells``, are drawn by hash.
+    A query looks into its ``probes`` nearest cells and into further ones
+    until they hold ``k`` rows, so it gets ``k`` neighbours whenever there
+    are as many. A crowded cell is split into blocks of ``block_rows``.
     """
-    from pyspark.ml.feature import BucketedRandomProjectionLSH
-    from pyspark.ml.functions import array_to_vector
-
-    qv = queries.where(~F.exists(features, lambda x: x.isNull())).select(
-        F.col(query_id).cast("long").alias("qid"), array_to_vector(features).alias("v"))
-    rv = refs.where(~F.exists(features, lambda x: x.isNull())).select(
-        F.col(ref_id).cast("long").alias("rid"), array_to_vector(features).alias("v"))
-    lsh = BucketedRandomProjectionLSH(inputCol="v", outputCol="h", bucketLength=bucket_length,
-                                      numHashTables=num_tables, seed=seed).fit(rv)
-    pairs = lsh.approxSimilarityJoin(qv, rv, radius, distCol="distance").select(
-        F.col("datasetA.qid").alias("qid"), F.col("datasetB.rid").alias("rid"), "distance")
+    usable = ~F.exists("_f", lambda x: x.isNull())
+    q, r = _rounded(queries, query_id, features).where(usable), _rounded(refs, ref_id, features).where(usable)
+    cells = min(max_cells, math.isqrt(r.count()))
+    drawn = r.select("_f").distinct().orderBy(F.xxhash64("_f"), "_f").limit(max(1, cells)).collect()
+    if not drawn:
+        return queries.sparkSession.createDataFrame([], "qid long, rank int, rid long, distance double")
+    pivots = np.array([row["_f"] for row in drawn], dtype=np.float64)
+
+    def by_distance(vectors: pd.Series) -> np.ndarray:
+        rows = np.stack(vectors.to_numpy()).astype(np.float64)
+        square = (rows ** 2).sum(1)[:, None] - 2 * rows @ pivots.T + (pivots ** 2).sum(1)
+        return np.argsort(square, axis=1, kind="stable")
+
+    def home(vectors: pd.Series) -> pd.Series:
+        return pd.Series(by_distance(vectors)[:, 0])
+
+    placed = r.withColumn("_cell", F.pandas_udf(home, "int")("_f"))
+    held = np.zeros(len(pivots), dtype=np.int64)
+    for row in placed.groupBy("_cell").count().collect():  # a row per cell
+        held[row["_cell"]] = row["count"]
+    blocks = np.maximum(1, -(-held // block_rows))
+
+    def visited(vectors: pd.Series) -> pd.Series:
+        order = by_distance(vectors)
+        enough = (np.cumsum(held[order], axis=1) < k).sum(axis=1) + 1
+        return pd.Series([row[:max(probes, n)] for row, n in zip(order, enough)])
+
+    block_count = F.element_at(F.array(*[F.lit(int(b)) for b in blocks]), F.col("_cell") + 1)
+    r_tiles = placed.withColumn("_block", F.pmod(F.xxhash64("_id"), block_count).cast("int"))
+    q_tiles = (q.withColumn("_cell", F.explode(F.pandas_udf(visited, "array<int>")("_f")))
+               .withColumn("_block", F.explode(F.sequence(F.lit(0), block_count - 1))))
+    cand = (q_tiles.groupBy("_cell", "_block").cogroup(r_tiles.groupBy("_cell", "_block"))
+            .applyInPandas(_tile_top_k(k, False), _TILE_SCHEMA))
     w = Window.partitionBy("qid").orderBy("distance", "rid")
-    return (pairs.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+    return (cand.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
             .select("qid", "rank", "rid", "distance"))

@@ -188,7 +188,7 @@ class RateEncoder:
         out = rows.join(hot, on=cond, how="left").drop(*keys)
         spread = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         off_shuffle = F.col("_hot_rate").isNotNull() | reduce(lambda a, b: a | b, [F.col(c).isNull() for c in item])
-        out = out.withColumn("_salt", F.when(off_shuffle, F.pmod(F.monotonically_increasing_id(), F.lit(spread)) + 1)
+        out = out.withColumn("_salt", F.when(off_shuffle, F.pmod(F.xxhash64(*rows.columns), F.lit(spread)) + 1)
                              .otherwise(F.lit(0)))
         cold = self._item(item, "_cold_rate", F.col("total_count") < self.hot_key_rows).withColumn(
             "_cold_salt", F.lit(0))
@@ -223,7 +223,7 @@ class RateEncoder:
         hot = part(F.col("_rows") >= self.hot_key_rows, "_hot_").withColumn("_is_hot", F.lit(True))
         out = rows.join(F.broadcast(hot), on=cond, how="left").drop(*side)
         spread = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        out = out.withColumn("_salt", F.when(F.col("_is_hot"), F.pmod(F.monotonically_increasing_id(), F.lit(spread)) + 1)
+        out = out.withColumn("_salt", F.when(F.col("_is_hot"), F.pmod(F.xxhash64(*rows.columns), F.lit(spread)) + 1)
                              .otherwise(F.lit(0)))
         cold = part(F.col("_rows") < self.hot_key_rows, "_cold_").withColumn("_cold_salt", F.lit(0))
         out = out.join(cold, on=cond + [F.col("_salt") == F.col("_cold_salt")], how="left")

@@ -285,7 +285,7 @@ def classify_knn(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approximate_nearest_training_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate five nearest training vectors per scoring vector (random-projection LSH)."""
+    """Approximate five nearest training vectors per scoring vector (search of the nearest cells)."""
     inputs = model_inputs(spark, root)
     nb = neighbors.approximate_neighbours(inputs.score, inputs.train, 5, query_id=ID, ref_id=ID)
     return nb.select(F.col("qid").alias("score_row"), "rank", F.col("rid").alias("train_row"), "distance")

@@ -99,7 +99,8 @@ def load_csv_dataset(spark: SparkSession, folder: str, role: str) -> BookingData
     booking_cols = BOOKING_COLUMNS + ([STATUS_COLUMN] if labelled else [])
     folder = folder.rstrip("/")
     bookings = csv_io.read_text_csv(spark, f"{folder}/{CSV_FILES['bookings']}", booking_cols,
-                                    integer_columns=["PAX", "inc_agent_no"])
+                                    integer_columns=["PAX", "inc_agent_no"],
+                                    verbatim_columns=("REC_LOCATOR", "PNR_CREATION_DATE"))
     tickets = csv_io.read_text_csv(spark, f"{folder}/{CSV_FILES['tickets']}", TICKET_COLUMNS)
     requests = csv_io.read_text_csv(spark, f"{folder}/{CSV_FILES['requests']}", REQUEST_COLUMNS)
     agents = csv_io.read_text_csv(spark, f"{folder}/{CSV_FILES['agents']}", AGENT_COLUMNS,
