@@ -79,7 +79,8 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), F.xxhash64(text).alias("mark"), text.alias("text"))
     links = saved(_neighbours(docs.groupBy("id", "mark").agg(F.max(F.floor(F.length("text") / 2).cast("int")).alias("half"))), "neighbours")
     own = docs.groupBy("id", "mark").agg(F.first("text").alias("text"), F.count("*").alias("copies")).join(links, ["id", "mark"])
-    heads = own.select(F.col("before.id").alias("id"), F.col("before.mark").alias("mark"), F.expr("substring(text, 1, before.half)").alias("head"))
+    # Both sides read the same columns of ``own``, copies too, so that Spark shuffles the texts once.
+    heads = own.select(F.col("before.id").alias("id"), F.col("before.mark").alias("mark"), F.expr("if(copies > 0, substring(text, 1, before.half), '')").alias("head"))
     edited = F.expr("concat(substring(text, 1, length(text) - cast(floor(length(text) / 2) as int)), head)")
     both = (own.join(heads, ["id", "mark"]).withColumn("edited", edited)
             .select("id", "mark", "copies", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
