@@ -89,8 +89,10 @@ def confirmed_links(groups: DataFrame, texts: DataFrame, size: int, percent: int
     into blocks of probes and blocks of texts; a task holds one of each.
     """
     def compare(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        values, bounds = shingle_sets(table["text"].combine_chunks(), size)
+        # A group of long texts holds far more than a chunk; only its shingles are kept together.
+        parts = [shingle_sets(chunk["text"], size) for chunk in text_chunks(table.to_batches(), "text")]
+        values = np.concatenate([v for v, _ in parts])
+        bounds = np.cumsum(np.concatenate([[0], *[np.diff(b) for _, b in parts]]), dtype=np.int64)
         counts, ids = np.diff(bounds), table["doc_id"].to_numpy()
         sides, probes = table["side"].to_numpy(), table["as_probe"].to_numpy(zero_copy_only=False)
         filled = np.flatnonzero((counts > 0) & ~probes)

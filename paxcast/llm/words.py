@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 1 << 21  # text handled at once; a longer single text is its own chunk
+CHUNK_BYTES = 1 << 20  # text handled at once; a longer single text is its own chunk
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -57,7 +57,7 @@ def _powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
     """Hash of values[start:end] for each pair, modulo 2^64."""
-    powers, inverse = _powers(base, 1 << max(16, int(len(values)).bit_length()))
+    powers, inverse = _powers(base, CHUNK_BYTES if len(values) < CHUNK_BYTES else 1 << len(values).bit_length())
     sums = np.zeros(len(values) + 1, dtype=np.uint64)
     np.cumsum(values * powers[:len(values)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * inverse[starts])
