@@ -23,7 +23,7 @@ from paxcast.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
-KEPT_WORDS = 400_000  # words whose ids a Python worker remembers; beyond that it starts anew
+KEPT_WORDS = 1_000_000  # words whose ids a Python worker remembers; beyond that it starts anew
 WRITE_OPTIONS = {
     "compression": "zstd", "parquet.enable.dictionary": "true", "parquet.dictionary.page.size": str(1 << 20),
     "parquet.block.size": str(32 << 20), "parquet.page.size": str(256 << 10), "parquet.page.row.count.limit": "1000",
@@ -33,6 +33,7 @@ WRITE_OPTIONS = {
 @cache
 def _tokenizer(description: str) -> tuple[Tokenizer, dict[str, bytes]]:
     """One per worker, with the ids of words seen so far."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker per core already
     return Tokenizer.from_str(description), {"": b""}
 
 
