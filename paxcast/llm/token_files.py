@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from paxcast.llm.tables import saved
 from paxcast.llm.words import text_chunks
 from paxcast.session import work_dir
 from paxcast.sources.tables import read_table
@@ -85,6 +86,7 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
 
     rows = (spark.read.parquet(path).select("doc_id", "tokens", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
             .mapInArrow(measure, "doc_id long, file string, row long, n_tokens long, ids_crc32 long"))
+    rows = saved(rows, "token-index")  # used twice below; the ids are read once
     files = rows.groupBy("file").agg(F.sum("n_tokens").alias("total"), F.min("doc_id").alias("first"))
     before = Window.orderBy(F.asc_nulls_first("first"), "file").rowsBetween(Window.unboundedPreceding, -1)  # a row per file
     starts = files.select("file", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("file_start"))
