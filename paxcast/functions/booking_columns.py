@@ -56,6 +56,21 @@ def booking_key(locator: str | Column, date_text: str | Column) -> Column:
     return F.upper(strip_space(raw))
 
 
+def calendar_date(date_text: str | Column) -> Column:
+    """A date text as a date; other text and impossible dates give NULL.
+
+    Read are d/m/yyyy, d/m/yy (20yy) and yyyy-mm-dd, zero-padded or not.
+    Outer white space and anything after an inner space are ignored.
+    """
+    text = F.regexp_replace(strip_space(date_text), r"(?s)\s.*$", "")
+    year = date_token(text, 2)
+    day_first = F.concat_ws("-", F.when(F.length(year) == 2, F.concat(F.lit("20"), year)).otherwise(year),
+                            date_token(text, 1), date_token(text, 0))
+    iso = (F.when(text.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/([0-9]{2}|[0-9]{4})$"), day_first)
+           .when(text.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"), text))
+    return iso.try_cast("date")
+
+
 def integer_token(token: Column) -> Column:
     """A token as int when it is an optionally signed integer, else NULL."""
     trimmed = strip_space(token)

@@ -33,6 +33,16 @@ def key_sql(locator: str, date_text: str) -> str:
     return f"upper({strip_sql(raw)})"
 
 
+def calendar_date_sql(date_text: str) -> str:
+    """d/m/yyyy, d/m/yy and yyyy-mm-dd as a date; NULL for other text and impossible dates."""
+    text = f"regexp_replace({strip_sql(date_text)}, '\\s.*$', '', 's')"
+    day, month, year = (token_sql(text, i) for i in (1, 2, 3))
+    return (f"(CASE WHEN regexp_full_match({text}, '[0-9]{{1,2}}/[0-9]{{1,2}}/([0-9]{{2}}|[0-9]{{4}})') "
+            f"THEN TRY_CAST(CASE WHEN length({year}) = 2 THEN '20' ELSE '' END || {year} || '-' || {month} || '-' || {day} "
+            f"AS DATE) WHEN regexp_full_match({text}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') "
+            f"THEN TRY_CAST({text} AS DATE) END)")
+
+
 def int_token_sql(token: str) -> str:
     s = strip_sql(token)
     return f"(CASE WHEN regexp_full_match({s}, '[+-]?[0-9]+') THEN TRY_CAST({s} AS INTEGER) END)"

@@ -40,6 +40,25 @@ DEFAULT_MAX_BROADCAST_ROWS = 200_000
 DEFAULT_HOT_KEY_ROWS = 1_000_000
 
 
+def feature_spec(items: list, columns: list[str]) -> list[tuple[str, ...]]:
+    """A caller's spec as key tuples: each item is one column or a list of them.
+
+    An empty spec, a column that the bookings lack, a label, and two items
+    over the same columns are errors.
+    """
+    spec = [(item,) if isinstance(item, str) else tuple(item) for item in items]
+    if not spec or not all(spec):
+        raise ValueError("the feature spec needs at least one item, and each item at least one column")
+    for name in spec_key_columns(spec):
+        if name in ("PNR_TYPE", LABEL):
+            raise ValueError(f"{name} is the label and cannot be a feature")
+        if name not in columns:
+            raise ValueError(f"the feature spec names an unknown column: {name}")
+    if len({frozenset(item) for item in spec}) < len(spec) or any(len(set(i)) < len(i) for i in spec):
+        raise ValueError("the feature spec names the same columns twice")
+    return spec
+
+
 def rate_column(item: tuple[str, ...]) -> str:
     """Name of the rate feature for a spec item: keys joined by '_' + '_FLOWN_RATE'."""
     return "_".join(item) + "_FLOWN_RATE"

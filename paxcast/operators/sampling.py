@@ -78,6 +78,15 @@ def assign_folds(df: DataFrame, id_col: str, label: str, folds: int = 10,
     return ranked.withColumn("fold", (F.col("_rank") % folds).cast("int")).drop("_rank")
 
 
+def class_sizes(rows: DataFrame, k: int = 5) -> dict[int, int]:
+    """Rows per class 0 and 1; an error if they differ and the smaller class has no ``k`` neighbours to offer."""
+    counts = {0: 0, 1: 0} | {r["label"]: r["n"] for r in
+                             rows.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
+    if len(set(counts.values())) > 1 and min(counts.values()) < k + 1:
+        raise ValueError(f"SMOTE needs at least {k + 1} minority rows, found {min(counts.values())}")
+    return counts
+
+
 def smote(rows: DataFrame, neighbours: DataFrame, id_col: str = "row_id", k: int = 5,
           seed: int = DEFAULT_SEED) -> DataFrame:
     """Balance classes by adding interpolated minority rows (Chawla et al., 2002).
@@ -89,14 +98,12 @@ def smote(rows: DataFrame, neighbours: DataFrame, id_col: str = "row_id", k: int
     hash(j) mod k + 1 and one seeded u in [0, 1] for all features:
     x + u (z - x). Returns id, features, label, synthetic; originals kept.
     """
-    counts = {r["label"]: r["n"] for r in rows.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
-    if len(counts) < 2 or len(set(counts.values())) == 1:
+    counts = class_sizes(rows, k)
+    if len(set(counts.values())) == 1:
         return rows.withColumn("synthetic", F.lit(False))
     minority = min(counts, key=lambda c: (counts[c], c))
     majority = max(counts, key=lambda c: (counts[c], -c))
     n_min, n_maj = counts[minority], counts[majority]
-    if n_min < k + 1:
-        raise ValueError(f"SMOTE needs at least {k + 1} minority rows, found {n_min}")
     extra = n_maj - n_min
     max_id = rows.agg(F.max(id_col)).first()[0]
     base = hash_rank(rows.where(F.col("label") == minority), id_col, seed, "smote-base")

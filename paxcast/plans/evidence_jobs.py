@@ -228,6 +228,22 @@ FROM j
 """
 
 
+def score_output_files(spark: SparkSession, output: str, outcomes_path: str) -> DataFrame:
+    """A written output file compared with an outcomes file, both CSV, joined by booking key.
+
+    The row of ``score_actuals`` plus ``unused_outcomes``: outcome keys that no output row has.
+    """
+    names = [OUTPUT_HEADER.get(c, c) for c in OUTPUT_COLUMNS]
+    written = csv_io.read_text_csv(spark, output, names, verbatim_columns=tuple(names)).toDF(*OUTPUT_COLUMNS)
+    feed_columns = ("PNR", "BOOKING_DATE", "PNR_TYPE", "UPDATED_TS")
+    feed = csv_io.read_text_csv(spark, outcomes_path, list(feed_columns), verbatim_columns=feed_columns)
+    latest = outcomes.latest_outcomes(
+        with_key(feed.withColumn("UPDATED_TS", F.col("UPDATED_TS").try_cast("timestamp")), "PNR", "BOOKING_DATE"))
+    keyed = with_key(written, "PNR", "BOOKING_DATE")
+    unused = latest.join(keyed.select("PNR_KEY").distinct(), "PNR_KEY", "left_anti").count()
+    return outcomes.score_against_outcomes(keyed, latest).withColumn("unused_outcomes", F.lit(unused).cast("bigint"))
+
+
 def latest_pax_per_booking(spark: SparkSession, root: str, store_path: str | None = None) -> DataFrame:
     """Current passenger count per booking key, merged from the change history.
 

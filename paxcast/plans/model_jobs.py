@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from paxcast.sources.bookings import with_key, with_raw_features
 from paxcast.sources.tables import read_positioned, read_table
 
 ID = "row_id"
+SCORE_COLUMNS = [ID, "REC_LOCATOR", "PNR_CREATION_DATE", "inc_agent_no", "PNR_KEY"]
 SPLIT_FRACTION = 0.0001
 HOLDOUT_FRACTION = 0.2
 SEED = 42
@@ -32,11 +34,30 @@ SEED = 42
 
 @dataclass
 class ModelInputs:
+    """Fitted rates and training vectors; the scoring vectors are built when first used."""
+
+    spark: SparkSession
+    root: str
     encoder: rates.RateEncoder
     train: DataFrame      # row_id, REC_LOCATOR, PNR_CREATION_DATE, features, label
-    score: DataFrame      # row_id, REC_LOCATOR, PNR_CREATION_DATE, inc_agent_no, PNR_KEY, features
     train_means: dict     # training mean of each rate column
-    model_score: DataFrame | None = None  # score, with columns no scoring row fills taken from training
+
+    @cached_property
+    def _score_rates(self) -> DataFrame:
+        encoded = self.encoder.transform(scoring_rows(self.spark, self.root)).select(
+            *SCORE_COLUMNS, *rates.rate_columns()).checkpoint(eager=True)
+        return features.mean_impute(encoded)
+
+    @cached_property
+    def score(self) -> DataFrame:
+        """SCORE_COLUMNS and features; a rate that no scoring row has stays NULL."""
+        return self._score_rates.select(*SCORE_COLUMNS, features.feature_array())
+
+    @cached_property
+    def model_score(self) -> DataFrame:
+        """The same with such rates taken from training: a model needs a number there."""
+        return features.fill_means(self._score_rates, self.train_means).select(
+            *SCORE_COLUMNS, features.feature_array())
 
 
 def training_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -47,35 +68,23 @@ def scoring_rows(spark: SparkSession, root: str) -> DataFrame:
     return with_raw_features(read_positioned(spark, root, "group_pnr_score", ID), labelled=False)
 
 
-def scoring_vectors(encoder: rates.RateEncoder, score_rows: DataFrame,
-                    fallback: dict | None = None) -> DataFrame:
-    """Training rates on scoring rows, gaps filled with scoring means, as an array.
+def training_vectors(encoder: rates.RateEncoder, rows: DataFrame, keep: list[str]) -> tuple[DataFrame, dict]:
+    """``keep``, features and label per training row, gaps filled with the returned column means.
 
-    A column that no scoring row has stays NULL, unless ``fallback`` (the
-    training means a model was fitted with) is given: a model needs a
-    number there, and the training mean is the value it saw for gaps.
+    The encoded rows are written once; the means and the vectors both read them from there.
     """
-    encoded = features.mean_impute(encoder.transform(score_rows))
-    if fallback:
-        encoded = features.fill_means(encoded, fallback)
-    return encoded.select(ID, "REC_LOCATOR", "PNR_CREATION_DATE", "inc_agent_no", "PNR_KEY",
-                          features.feature_array())
-
-
-def model_inputs(spark: SparkSession, root: str, with_score: bool = True) -> ModelInputs:
-    train_rows = training_rows(spark, root)
-    encoder = rates.RateEncoder.fit(train_rows)
-    encoded = encoder.transform(train_rows)
-    means = features.column_means(encoded, rates.rate_columns())
-    train = features.fill_means(encoded, means).select(
-        ID, "REC_LOCATOR", "PNR_CREATION_DATE", features.feature_array(),
-        F.col("FLOWN_STATUS").cast("int").alias("label")).checkpoint(eager=True)
-    score = model_score = None
-    if with_score:
-        rows = scoring_rows(spark, root)
-        score = scoring_vectors(encoder, rows)
-        model_score = scoring_vectors(encoder, rows, means)
-    return ModelInputs(encoder, train, score, means, model_score)
+    cols = rates.rate_columns(encoder.spec)
+    encoded = encoder.transform(rows).select(*keep, *cols, "FLOWN_STATUS").checkpoint(eager=True)
+    means = features.column_means(encoded, cols)
+    return features.fill_means(encoded, means).select(
+        *keep, features.feature_array(cols), F.col("FLOWN_STATUS").cast("int").alias("label")), means
+
+
+def model_inputs(spark: SparkSession, root: str) -> ModelInputs:
+    rows = training_rows(spark, root)
+    encoder = rates.RateEncoder.fit(rows)
+    train, means = training_vectors(encoder, rows, [ID, "REC_LOCATOR", "PNR_CREATION_DATE"])
+    return ModelInputs(spark, root, encoder, train, means)
 
 
 def minority_neighbours(rows: DataFrame, k: int = 5) -> DataFrame:
@@ -91,8 +100,7 @@ def minority_neighbours(rows: DataFrame, k: int = 5) -> DataFrame:
 def balance(train: DataFrame, seed: int = SEED) -> DataFrame:
     """SMOTE over (row_id, features, label); returns the same plus ``synthetic``."""
     rows = train.select(ID, "features", "label")
-    counts = {r["label"]: r["n"] for r in rows.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
-    if len(counts) < 2 or len(set(counts.values())) == 1:
+    if len(set(sampling.class_sizes(rows).values())) == 1:
         return rows.withColumn("synthetic", F.lit(False))
     return sampling.smote(rows, minority_neighbours(rows), ID, 5, seed)
 
@@ -106,7 +114,7 @@ def balanced_training(spark: SparkSession, root: str) -> tuple[ModelInputs, Data
 
 def smote_rows(spark: SparkSession, root: str) -> DataFrame:
     """Training feature vectors balanced by SMOTE: features, label, synthetic."""
-    inputs = model_inputs(spark, root, with_score=False)
+    inputs = model_inputs(spark, root)
     return balance(inputs.train).select("features", "label", "synthetic")
 
 
@@ -322,7 +330,7 @@ def run_model(spark: SparkSession, root: str, name: str = "XGB", gbt_rounds: int
 
 def holdout_cv(spark: SparkSession, root: str) -> DataFrame:
     """Logistic regression on a 80/20 split, then ten-fold validation on the test rows alone."""
-    inputs = model_inputs(spark, root, with_score=False)
+    inputs = model_inputs(spark, root)
     split = sampling.train_test_split(inputs.train, ID, HOLDOUT_FRACTION, SEED).checkpoint(eager=True)
     train, test = split.where(~F.col("is_test")), split.where(F.col("is_test"))
     predicted = models.fit("LR", train, ID, SEED).predict(test, ID)

@@ -33,12 +33,13 @@ def test_fit_writes_state_and_scoring_reads_only_saved_state(spark, sf_tiny, scr
     model_dir = os.path.join(scratch_dir, "model")
     folds = booking_prediction.fit_booking_model_job(spark, sf_tiny, model_dir, model_name="NB")
     assert [r["fold"] for r in folds.orderBy("fold").collect()] == list(range(10))
-    for part in ("rates", "model", "folds", "meta"):
-        assert os.path.isdir(os.path.join(model_dir, part))
-    # A table folder with everything but the training bookings.
+    first = booking_prediction.current_model(spark, model_dir)
+    for part in ("rates", "train_means", "model", "folds"):
+        assert os.path.isdir(os.path.join(model_dir, first["version"], part))
+    # A table folder with the three tables that scoring reads.
     score_root = os.path.join(scratch_dir, "tables")
     os.makedirs(score_root)
-    for name in ("group_pnr_score", "pnr_ticket", "pnr_ssr", "agent_master"):
+    for name in ("group_pnr_score", "pnr_ticket", "pnr_ssr"):
         os.symlink(os.path.join(sf_tiny, f"{name}.parquet"), os.path.join(score_root, f"{name}.parquet"))
     out = booking_prediction.score_bookings_job(spark, score_root, model_dir, os.path.join(scratch_dir, "out"))
     rows = spark.read.parquet(f"{sf_tiny}/group_pnr_score.parquet").count()
@@ -52,3 +53,4 @@ def test_fit_writes_state_and_scoring_reads_only_saved_state(spark, sf_tiny, scr
     # Refitting into the same folder replaces what was there.
     again = booking_prediction.fit_booking_model_job(spark, sf_tiny, model_dir, model_name="NB")
     assert again.count() == 10
+    assert booking_prediction.current_model(spark, model_dir)["version"] != first["version"]
