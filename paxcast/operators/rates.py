@@ -22,6 +22,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paxcast.sources import store
+
 # The default feature spec: each item is one rate feature over those keys.
 DEFAULT_SPEC: list[tuple[str, ...]] = [
     ("inc_agent_no",),
@@ -277,60 +279,23 @@ class RateEncoder:
         return cls.from_table(spark.read.parquet(path), spec, max_broadcast_rows, hot_key_rows)
 
 
-def merge_rate_counts(stored: DataFrame, batch: DataFrame,
-                      spec: list[tuple[str, ...]] = DEFAULT_SPEC) -> DataFrame:
-    """Add a batch's rate counts into stored counts by (feature, key values).
-
-    Counts are additive, so summing both tables per key gives the rates of
-    the two batches together; ``percent`` is recomputed from the sums.
-    Grouping treats NULL key columns as equal, which is what the long
-    table's unused key columns need.
-    """
-    keys = ["feature"] + spec_key_columns(spec)
-    both = stored.select(*keys, "flown_count", "total_count").unionByName(
-        batch.select(*keys, "flown_count", "total_count"))
-    summed = both.groupBy(*keys).agg(F.sum("flown_count").cast("bigint").alias("flown_count"),
-                                     F.sum("total_count").cast("bigint").alias("total_count"))
-    return _with_percent(summed)
-
-
 class RateCountStore:
     """Stored rate counts, updated batch by batch without rereading old rows.
 
-    Each batch's counts are stored under its batch id and replaced by
-    (batch id, feature, key values), so adding the same batch again, or
+    Each batch's counts are stored under its id, so adding a batch again, or
     rerunning one that failed halfway, leaves the store unchanged. The
-    current rates are the per-key sums over stored batches; only the key
-    buckets a batch touches are rewritten (see ``paxcast.sources.store``).
+    current rates are the sums per key over all batches.
     """
 
     def __init__(self, spark, path: str, spec: list[tuple[str, ...]] = DEFAULT_SPEC):
         self.spark = spark
         self.path = path
         self.spec = spec
-        self.keys = ["batch_id", "feature"] + spec_key_columns(spec)
 
     def add_batch(self, batch_id: str, training_rows: DataFrame, label: str = LABEL) -> None:
-        from paxcast.sources import store
-        counts = rate_tables(training_rows, self.spec, label).drop("percent").withColumn(
-            "batch_id", F.lit(batch_id))
-        store.upsert(self.spark, self.path, counts, self.keys, _replace_null_safe(self.keys))
+        store.put_batch(self.path, rate_tables(training_rows, self.spec, label).drop("percent"), batch_id)
 
     def current(self) -> DataFrame:
-        from paxcast.sources import store
-        stored = store.read_current(self.spark, self.path)
-        keys = ["feature"] + spec_key_columns(self.spec)
-        summed = stored.groupBy(*keys).agg(F.sum("flown_count").cast("bigint").alias("flown_count"),
-                                           F.sum("total_count").cast("bigint").alias("total_count"))
-        return _with_percent(summed)
-
-
-def _replace_null_safe(keys: list[str]):
-    """Replace-by-key merge where NULL key values (unused spec columns) match each other."""
-    def merge(current, batch):
-        if current is None:
-            return batch
-        cond = [current[k].eqNullSafe(batch[k]) for k in keys]
-        kept = current.join(batch.select(*keys), on=cond, how="left_anti")
-        return kept.unionByName(batch)
-    return merge
+        return _with_percent(self.spark.read.parquet(self.path).groupBy("feature", *spec_key_columns(self.spec)).agg(
+            F.sum("flown_count").cast("bigint").alias("flown_count"),
+            F.sum("total_count").cast("bigint").alias("total_count")))

@@ -7,6 +7,7 @@ the override, output and scoring steps a deterministic input.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +16,9 @@ from pyspark.sql import functions as F
 from paxcast.functions import booking_columns as bc
 from paxcast.functions import sql_fragments as q
 from paxcast.operators import evidence, outcomes, rates
-from paxcast.operators.joins import broadcast_if_small
 from paxcast.session import work_dir
 from paxcast.sources import csv_io, store
-from paxcast.sources.bookings import (BOOKING_COLUMNS, STATUS_COLUMN, BookingDataset, load_parquet_dataset,
-                                      with_key)
+from paxcast.sources.bookings import StoredDataset, load_parquet_dataset, with_key
 from paxcast.sources.tables import read_table
 
 OUTPUT_COLUMNS = ["PNR", "BOOKING_DATE", "PNR_TYPE"]
@@ -31,7 +30,7 @@ def agent_rule_prediction(train_bookings: DataFrame, bookings: DataFrame, out: s
     """1 when the booking's agent has a training flown rate above 0.5, else 0."""
     agent_rates = rates.flown_rate(train_bookings, ["inc_agent_no"]).select(
         F.col("inc_agent_no").alias("_agent"), F.col("percent").alias("_agent_rate"))
-    joined = bookings.join(broadcast_if_small(agent_rates), F.col("inc_agent_no") == F.col("_agent"), "left")
+    joined = bookings.join(agent_rates, F.col("inc_agent_no") == F.col("_agent"), "left")
     return joined.withColumn(out, F.when(F.col("_agent_rate") > 0.5, 1).otherwise(0).cast("int")).drop(
         "_agent", "_agent_rate")
 
@@ -48,7 +47,7 @@ def write_output(spark: SparkSession, formatted: DataFrame, folder: str) -> Data
     return csv_io.read_back_csv(spark, folder, OUTPUT_COLUMNS, OUTPUT_HEADER)
 
 
-def _score_dataset(spark: SparkSession, root: str) -> BookingDataset:
+def _score_dataset(spark: SparkSession, root: str) -> StoredDataset:
     return load_parquet_dataset(spark, root, "score")
 
 
@@ -164,18 +163,7 @@ CSV_SINK_SQL = FORMAT_OUTPUT_SQL
 
 def rule_based_predictions(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """End to end with the agent rule: load by column name, rate, predict, override, write CSV."""
-    train = read_table(spark, root, "group_pnr").select(*BOOKING_COLUMNS, STATUS_COLUMN)
-    score_cols = read_table(spark, root, "group_pnr_score").select(*BOOKING_COLUMNS)
-    from paxcast.sources.bookings import keyed_dataset
-    tr = keyed_dataset("train", train, read_table(spark, root, "pnr_ticket"),
-                       read_table(spark, root, "pnr_ssr"), read_table(spark, root, "agent_master"))
-    sc = keyed_dataset("score", score_cols, read_table(spark, root, "pnr_ticket"),
-                       read_table(spark, root, "pnr_ssr"), read_table(spark, root, "agent_master"))
-    predicted = agent_rule_prediction(tr.bookings, sc.bookings)
-    flagged = evidence.add_evidence_flags(predicted, sc.tickets, sc.requests)
-    final = evidence.override_with_evidence(flagged, "predicted", "FLOWN_STATUS")
-    folder = folder or work_dir(spark, "rule-predictions-csv")
-    return write_output(spark, format_output(final), folder)
+    return write_output(spark, formatted_predictions(spark, root), folder or work_dir(spark, "rule-predictions-csv"))
 
 
 RULE_BASED_PREDICTIONS_SQL = FORMAT_OUTPUT_SQL
@@ -188,8 +176,10 @@ def actuals_keyed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_outcomes(spark: SparkSession, store_path: str, actuals: DataFrame) -> DataFrame:
-    """Merge a batch of the outcome feed into the stored versions; idempotent."""
-    return store.upsert(spark, store_path, outcomes.outcome_versions(actuals), ["PNR_KEY"], store.union_distinct)
+    """Add a batch of the outcome feed to the stored versions; adding it again changes nothing."""
+    versions = outcomes.outcome_versions(actuals)
+    store.put_batch(store_path, versions, f"feed-{uuid.uuid4().hex}")
+    return store.distinct_rows(spark, store_path, versions.schema)
 
 
 def latest_actuals(spark: SparkSession, root: str, store_path: str | None = None) -> DataFrame:
@@ -256,9 +246,8 @@ def latest_pax_per_booking(spark: SparkSession, root: str, store_path: str | Non
     bookings = keyed[0].unionByName(keyed[1])
     hist = with_key(read_table(spark, root, "pnr_pax_hist"), "PNR", "BOOKING_DATE")
     store_path = store_path or work_dir(spark, "pax-history-store")
-    stored = store.upsert(spark, store_path, hist.where(F.col("PNR_KEY").isNotNull()), ["PNR_KEY"],
-                          store.union_distinct)
-    return outcomes.latest_pax(bookings, stored)
+    store.put_batch(store_path, hist.where(F.col("PNR_KEY").isNotNull()), f"feed-{uuid.uuid4().hex}")
+    return outcomes.latest_pax(bookings, store.distinct_rows(spark, store_path, hist.schema))
 
 
 LATEST_PAX_PER_BOOKING_SQL = f"""

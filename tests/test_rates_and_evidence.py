@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
 import pytest
@@ -96,15 +97,25 @@ def test_csv_reader_binds_by_name_and_maps_tokens(spark, scratch_dir):
         csv_io.read_text_csv(spark, path, ["REC_LOCATOR", "MISSING"])
 
 
-def test_store_upsert_is_idempotent(spark, scratch_dir):
+def test_batches_replace_themselves_and_the_latest_row_of_a_key_counts(spark, scratch_dir):
     path = os.path.join(scratch_dir, "store")
-    batch = spark.createDataFrame([("k", 1), ("k", 1), ("j", 2)], "k string, v int")
-    first = sorted(map(tuple, store.upsert(spark, path, batch, ["k"], store.union_distinct).collect()))
-    second = sorted(map(tuple, store.upsert(spark, path, batch, ["k"], store.union_distinct).collect()))
-    assert first == second == [("j", 2), ("k", 1)]
-    replaced = store.upsert(spark, path, spark.createDataFrame([("k", 5)], "k string, v int"), ["k"],
-                            store.replace_by_key(["k"]))
-    assert sorted(map(tuple, replaced.select("k", "v").collect())) == [("j", 2), ("k", 5)]
+    schema = "k string, v int"
+    rows = lambda df: sorted(map(tuple, df.collect()), key=str)
+    for _ in range(2):
+        store.put_batch(path, spark.createDataFrame([("k", 1), ("j", 2), (None, 3)], schema), 1)
+    assert rows(store.latest_rows(spark, path, ["k"])) == [("j", 2), ("k", 1), (None, 3)]
+    earlier = {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{path}/batch_id=1/*")}
+    store.put_batch(path, spark.createDataFrame([("k", None)], schema), 10)
+    store.put_batch(path, spark.createDataFrame([("k", 7), ("j", 2)], schema), 9)
+    assert rows(store.latest_rows(spark, path, ["k"])) == [("j", 2), ("k", None), (None, 3)]
+    # Later batches leave the files of earlier ones alone.
+    assert earlier == {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{path}/batch_id=1/*")}
+    types = spark.createDataFrame([], schema).schema
+    assert rows(store.distinct_rows(spark, path, types)) == [("j", 2), ("k", 1), ("k", 7), ("k", None), (None, 3)]
+    smaller = os.path.join(scratch_dir, "compacted")
+    store.compact(spark, path, ["k"], smaller)
+    store.put_batch(smaller, spark.createDataFrame([("j", 4)], schema), 11)
+    assert rows(store.latest_rows(spark, smaller, ["k"])) == [("j", 4), ("k", None), (None, 3)]
 
 
 def test_incremental_refresh_equals_full_rates_and_ignores_a_repeated_batch(spark, sf_small, scratch_dir):
