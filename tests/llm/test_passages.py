@@ -71,6 +71,20 @@ def test_similar_passages(spark):
     assert all(r.similarity >= 0.8 and 50 <= r.first_word + 1 <= 75 and r.n_words >= 90 for r in rows)
 
 
+def test_copies_name_the_same_document_wherever_tasks_are_cut(spark):
+    passage = " ".join(words(31, 70))
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "31"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        rows = similar_passages(documents(spark, {i: passage for i in range(1, 401)})).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert {(r.doc_id, r.other_doc_id) for r in rows} == {(i, 1) for i in range(2, 401)}
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], COLUMNS)
     assert repeated_passages(empty).count() == similar_passages(empty).count() == without_repeated_passages(empty).count() == 0
