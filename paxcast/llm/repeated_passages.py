@@ -2,9 +2,9 @@
 
 Only suffixes that start at minimisers are kept: positions whose run of ``SEED`` words has the
 smallest hash among ``STRIDE`` neighbouring ones. Equal passages keep equal positions, and every
-passage of 50 words keeps at least one. Spark sorts the suffixes globally; equal text is then
-adjacent, and matches of neighbours are extended to the left and right from the words that each
-suffix carries along. Among equal passages the one with the smallest (doc_id, position) is kept.
+passage of 50 words keeps at least one. Spark sorts the suffixes globally; those that begin alike
+are then adjacent. Around suffixes that several documents hold, every run of 50 words is looked up
+by its hash, and of equal runs the one in the document with the smallest doc_id is kept.
 """
 
 from __future__ import annotations
@@ -13,10 +13,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from paxcast.llm.firsts import with_first_document
 from paxcast.llm.tables import saved
 from paxcast.llm.words import SPACED, split_words, text_chunks, window_minima
 from paxcast.sources.tables import read_table
@@ -24,17 +26,10 @@ from paxcast.sources.tables import read_table
 MIN_WORDS = 50
 SEED = 30
 STRIDE = MIN_WORDS - SEED + 1
-SIDE = MIN_WORDS - SEED  # words carried on either side of the seed
-SORTED_ROWS = 200_000  # suffixes compared at once within a task
 
-SUFFIXES = "seed long, after binary, before binary, doc_id long, word int, mark int"
-ORDER = ["seed", "after", "before", "doc_id", "word"]
-MATCHES = SUFFIXES + ", first_word int, end_word int, kept_doc_id long, edge boolean"
-
-
-def _bytes_column(rows: np.ndarray) -> pa.Array:
-    ends = np.arange(len(rows) + 1, dtype=np.int32) * np.int32(rows.shape[1])
-    return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(rows))])
+SUFFIXES = "seed long, doc_id long, mark int, word int"
+ORDER = ["seed", "doc_id"]
+RUNS = "run long, doc_id long, mark int, first_word int"
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -44,55 +39,39 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at = window_minima(np.where(whole, seeds, np.uint64(2**64 - 1)), STRIDE)
         at = at[whole[at]]
         text = words.text_of_word[at]
-        codes = (words.hashes % np.uint64(255) + np.uint64(1)).astype(np.uint8)  # 0: outside the text
-        steps = np.arange(SIDE)
-        after, before = at[:, None] + SEED + steps, at[:, None] - 1 - steps
-        after = np.where(after < words.bounds[1:][text][:, None], codes[np.minimum(after, len(codes) - 1)], 0) if len(at) else after
-        before = np.where(before >= words.bounds[:-1][text][:, None], codes[np.maximum(before, 0)], 0) if len(at) else before
         yield pa.RecordBatch.from_arrays(
-            [pa.array(seeds[at].view(np.int64)), _bytes_column(after.astype(np.uint8)), _bytes_column(before.astype(np.uint8)),
-             chunk["doc_id"].take(pa.array(text)), pa.array((at - words.bounds[:-1][text]).astype(np.int32)),
-             chunk["mark"].take(pa.array(text))], [c.split()[0] for c in SUFFIXES.split(", ")])
-
-
-def _shared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """How many leading words each pair of rows has in common."""
-    return np.cumprod((a == b) & (a > 0), axis=1).sum(axis=1)
-
-
-def _matches(rows: pa.Table) -> pa.Table:
-    """Of sorted suffixes, those whose passage stands in a kept copy, and the first and last run's kept ones."""
-    side = lambda name: np.frombuffer(b"".join(rows[name].to_pylist()), np.uint8).reshape(-1, SIDE)
-    seed, after, before = rows["seed"].to_numpy(), side("after"), side("before")
-    doc, word = rows["doc_id"].to_numpy(), rows["word"].to_numpy()
-
-    def reach(a, b):
-        left, right = _shared(before[a], before[b]), _shared(after[a], after[b])
-        return left, right, (seed[a] == seed[b]) & (left + right >= SIDE)
-
-    at = np.arange(len(seed))
-    run = np.concatenate([[0], np.cumsum(~reach(at[1:], at[:-1])[2])])
-    order = np.lexsort([word, doc, run])
-    kept = order[np.searchsorted(run[order], np.arange(run[-1] + 1))][run]
-    left, right, same = reach(at, kept)
-    found = same & (doc != doc[kept])
-    edge = (at == kept) & ((run == 0) | (run == run[-1]))
-    keep = np.flatnonzero(found | edge)
-    out = rows.take(pa.array(keep))
-    for name, values in (("first_word", word - left), ("end_word", word + SEED + right)):
-        out = out.append_column(name, pa.array(values[keep].astype(np.int32)))
-    return out.append_column("kept_doc_id", pa.array(doc[kept][keep])).append_column("edge", pa.array(edge[keep]))
-
-
-def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held: list[pa.RecordBatch] = []
+            [pa.array(seeds[at].view(np.int64)), chunk["doc_id"].take(pa.array(text)), chunk["mark"].take(pa.array(text)),
+             pa.array((at - words.bounds[:-1][text]).astype(np.int32))], [c.split()[0] for c in SUFFIXES.split(", ")])
+
+
+def _held_by_several(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of sorted suffixes, those whose seed stands in several documents, or may go on in another batch."""
     for batch in batches:
-        held.append(batch)
-        if sum(b.num_rows for b in held) >= SORTED_ROWS:
-            yield from _matches(pa.Table.from_batches(held).combine_chunks()).to_batches()
-            held = []
-    if sum(b.num_rows for b in held):
-        yield from _matches(pa.Table.from_batches(held).combine_chunks()).to_batches()
+        if batch.num_rows:
+            seed, doc = batch["seed"].to_numpy(), batch["doc_id"].to_numpy()
+            starts = np.flatnonzero(np.concatenate([[True], seed[1:] != seed[:-1]]))
+            ends = np.append(starts[1:], len(seed))
+            several = doc[starts] != doc[ends - 1]
+            several[[0, -1]] = True
+            yield batch.filter(pa.array(np.repeat(several, ends - starts)))
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every run of 50 words around the given seeds."""
+    for chunk in text_chunks(batches, "text"):
+        words = split_words(chunk["text"], SPACED)
+        runs, whole = words.grams(MIN_WORDS)
+        seeds = chunk["words"]
+        at = seeds.flatten().to_numpy() + np.repeat(words.bounds[:-1], np.asarray(pc.list_value_length(seeds)))
+        # A run holds the seed if it begins at it or up to STRIDE - 1 words before.
+        turns = np.zeros(len(whole) + 1, np.int64)
+        np.add.at(turns, np.maximum(at - STRIDE + 1, words.bounds[:-1][words.text_of_word[at]]), 1)
+        np.add.at(turns, at + 1, -1)
+        at = np.flatnonzero((np.cumsum(turns)[:-1] > 0) & whole)
+        text = words.text_of_word[at]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(runs[at].view(np.int64)), chunk["doc_id"].take(pa.array(text)), chunk["mark"].take(pa.array(text)),
+             pa.array((at - words.bounds[:-1][text]).astype(np.int32))], [c.split()[0] for c in RUNS.split(", ")])
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -105,14 +84,11 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     rows without a doc_id have no passages. Other columns are ignored.
     """
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text", F.hash("text").alias("mark"))
-    suffixes = texts.mapInArrow(_suffixes, SUFFIXES)
-    matches = saved(suffixes.repartitionByRange(*ORDER).sortWithinPartitions(*ORDER)
-                    .mapInArrow(_compare_neighbours, MATCHES), "matches")
-    # A run of equal passages can cross tasks; at most two kept copies a task meet here.
-    edges = matches.where("edge").select(*[c.split()[0] for c in SUFFIXES.split(", ")])
-    across = edges.coalesce(1).sortWithinPartitions(*ORDER).mapInArrow(_compare_neighbours, MATCHES)
-    found = (matches.where("not edge").union(across.where("not edge"))
-             .select("doc_id", "mark", "first_word", "end_word", "kept_doc_id"))
+    suffixes = texts.mapInArrow(_suffixes, SUFFIXES).repartitionByRange(*ORDER, "mark", "word").sortWithinPartitions(*ORDER)
+    seeds = saved(suffixes.mapInArrow(_held_by_several, SUFFIXES).groupBy("doc_id", "mark").agg(F.collect_set("word").alias("words")), "seeds")
+    runs = texts.join(seeds, ["doc_id", "mark"]).select("doc_id", "mark", "text", "words").mapInArrow(_runs, RUNS)
+    found = (with_first_document(runs, "run", "runs")
+             .select("doc_id", "mark", "first_word", (F.col("first_word") + MIN_WORDS).alias("end_word"), F.col("other_id").alias("kept_doc_id")))
     in_text = Window.partitionBy("doc_id", "mark").orderBy("first_word", "end_word")
     earlier = F.max("end_word").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
     return (found.withColumn("new", (F.coalesce(earlier, F.lit(-1)) < F.col("first_word")).cast("int"))

@@ -38,11 +38,22 @@ def test_repeated_passages_equal_a_search_of_all_runs(spark):
         found.setdefault(r.doc_id, set()).update(range(r.first_word, r.first_word + r.n_words))
     expected = repeated_words(texts)
     assert found.keys() == expected.keys()
+    assert found.keys() == expected.keys()
     for i in expected:  # words are compared by one byte each: an end may be a word too far
         assert expected[i] <= found[i] and len(found[i] - expected[i]) <= 2
     assert all(r.kept_doc_id < r.doc_id for r in rows)
 
 
+def test_repeats_are_found_around_a_notice_that_many_texts_hold(spark):
+    notice = words(61, 35)
+    texts = {i: " ".join(words(7000 + i, 30) + notice + words(8000 + i, 30)) for i in range(300)}
+    for i in range(40):  # two texts share 15 rare words and the notice
+        for copy in (100, 200):
+            texts[copy + i] = " ".join(words(9000 + copy + i, 20) + words(9500 + i, 15) + notice + words(9800 + copy + i, 20))
+    rows = repeated_passages(documents(spark, texts)).collect()
+    assert {(r.doc_id, r.first_word, r.n_words, r.kept_doc_id) for r in rows} == {(200 + i, 20, 50, 100 + i) for i in range(40)}
+
+
 def test_one_copy_of_each_passage_stays(spark):
     texts = planted()
     docs = documents(spark, [*texts.items(), (None, texts[100]), (100, texts[100])]).withColumnRenamed("source", "first_word")
