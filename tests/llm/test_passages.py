@@ -38,9 +38,7 @@ def test_repeated_passages_equal_a_search_of_all_runs(spark):
         found.setdefault(r.doc_id, set()).update(range(r.first_word, r.first_word + r.n_words))
     expected = repeated_words(texts)
     assert found.keys() == expected.keys()
-    assert found.keys() == expected.keys()
-    for i in expected:  # words are compared by one byte each: an end may be a word too far
-        assert expected[i] <= found[i] and len(found[i] - expected[i]) <= 2
+    assert found == expected
     assert all(r.kept_doc_id < r.doc_id for r in rows)
 
 
