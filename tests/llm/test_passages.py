@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+
 from paxcast.llm.repeated_passages import repeated_passages, without_repeated_passages
-from paxcast.llm.similar_passages import similar_passages
+from paxcast.llm.similar_passages import _passages, similar_passages
+from paxcast.llm.words import SPACED, split_words
 from tests.llm.texts import COLUMNS, documents, words
 
 
@@ -94,6 +97,16 @@ def test_copies_name_the_same_document_wherever_tasks_are_cut(spark):
     assert {(r.doc_id, r.other_doc_id) for r in rows} == {(i, 1) for i in range(2, 401)}
 
 
+def test_passages_that_touch_in_one_text_only_are_judged_apart():
+    long, short = words(51, 150), words(52, 60)
+    together = words(53, 40) + long + short + words(54, 40)
+    apart = words(55, 30) + long + words(56, 1000) + short + words(57, 30)
+    shingles = [split_words(pa.array([" ".join(text)]), SPACED).grams(5) for text in (together, apart)]
+    together, apart = (values[whole] for values, whole in shingles)
+    assert list(_passages(together, apart)) == [(40, 146, 30, 146, 1.0), (190, 56, 1180, 56, 1.0)]
+    assert list(_passages(apart, together)) == [(30, 146, 40, 146, 1.0), (1180, 56, 190, 56, 1.0)]
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], COLUMNS)
     assert repeated_passages(empty).count() == similar_passages(empty).count() == without_repeated_passages(empty).count() == 0
