@@ -91,7 +91,8 @@ def _grouped(windows: Windows, n_texts: int, text, word, size, item) -> list[lis
 
 def benchmark_blocks(benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> Iterator[Windows]:
     """The items' windows in blocks of about ``block_bytes`` of text, one at a time on the driver."""
-    items = benchmark.select("item_id", F.col("text").cast("string").alias("text"))
+    items = benchmark.select("item_id", F.col("text").cast("string").alias("text")).distinct()
+    items = saved(items, "benchmark-items")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = total // block_bytes + 1
     for block in range(count):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 
-from paxcast.llm.decontamination import benchmark_matches, without_benchmark_quotes
+from paxcast.llm.decontamination import benchmark_blocks, benchmark_matches, without_benchmark_quotes
 from tests.llm.texts import COLUMNS, documents, words
 
 ITEMS = {3: " ".join(words(1, 40)), 20: " ".join(words(2, 13)), 100: "Only, five words; are here!", 7: None, 8: "...", 9: " ".join(words(1, 20)), 11: "Ünï 42"}
@@ -53,6 +53,12 @@ def test_contaminated_documents_go(spark):
     assert sorted(r.text or "" for r in out.collect()) == sorted(t or "" for _, t in case() if not expected(t)[-1])
 
 
+def test_repeated_benchmark_rows_are_held_once(spark):
+    rows = [("a", " ".join(words(1, 30)))] * 50 + [("b", " ".join(words(2, 30)))]
+    blocks = list(benchmark_blocks(spark.createDataFrame(rows, "item_id string, text string")))
+    assert sorted(i for block in blocks for i in block.ids) == ["a", "b"]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert benchmark_matches(spark.createDataFrame([], COLUMNS), none).count() == 0
