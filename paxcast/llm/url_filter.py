@@ -22,7 +22,7 @@ RULES = [
     ("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
     ("net", "/es/", "block"), ("net", "/fr/", "block"),
 ]
-SAMPLE_ROWS = 10_000  # labelled URLs that the model is fitted on, at most
+SAMPLE_ROWS = 10_000  # labelled URLs that the model is fitted on, at most; half of them for each label
 GRAMS = (3, 4, 5)
 FEATURES = 1 << 14
 
@@ -65,8 +65,10 @@ def url_verdicts(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES, la
     urls = (parsed(pages, "page_id").withColumn("rule", _decided(rules, lambda h, p, v: h + p))
             .withColumn("ruled", _decided(rules, lambda h, p, v: v)))
     known = parsed(labelled, "verdict") if labelled is not None else urls.where("ruled is not null").withColumn("verdict", F.col("ruled"))
-    known = known.select("host", "path", "verdict").distinct().orderBy(F.xxhash64("host", "path"), "verdict").limit(SAMPLE_ROWS)
-    known = saved(known.select("host", "path", (F.col("verdict") == "block").cast("double").alias("label")), "labelled-urls")
+    known = known.select("host", "path", "verdict", (F.col("verdict") == "block").cast("double").alias("label")).distinct()
+    # Half of the sample for each label, so that a rare one is learned too.
+    halves = [known.where(F.col("label") == label).orderBy(F.xxhash64("host", "path"), "verdict").limit(SAMPLE_ROWS // 2) for label in (0.0, 1.0)]
+    known = saved(halves[0].union(halves[1]).select("host", "path", "label"), "labelled-urls")
     kinds = [r.label for r in known.select("label").distinct().collect()]
     if len(kinds) < 2:
         rest = F.lit("block" if kinds == [1.0] else "allow")

@@ -122,3 +122,12 @@ def test_url_rules_and_model(spark):
     new = spark.createDataFrame([(i, f"http://{w}.{kinds[i % 2][0]}.org/") for i, w in enumerate(words(6, 40))], "page_id long, url string")
     assert all(r.verdict == kinds[r.page_id % 2][1] for r in url_filter.url_verdicts(new, labelled=known).collect())
     assert url_filter.url_verdicts(pages.limit(0)).count() == 0
+
+
+def test_a_rare_label_is_learned(spark, monkeypatch):
+    monkeypatch.setattr(url_filter, "SAMPLE_ROWS", 20)
+    # URLs made up for the test: 4 blocked ones among 2,000.
+    known = [(f"https://site{i}.org/news/{i}", "allow") for i in range(2000)] + [(f"https://spam{i}.biz/casino/{i}", "block") for i in range(4)]
+    pages = spark.createDataFrame([(1, "https://spam77.biz/casino/77"), (2, "https://site5000.org/news/5000")], "page_id long, url string")
+    rows = url_filter.url_verdicts(pages, rules=[("com", "/", "allow")], labelled=spark.createDataFrame(known, "url string, verdict string")).collect()
+    assert {r.page_id: r.verdict for r in rows} == {1: "block", 2: "allow"}
