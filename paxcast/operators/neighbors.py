@@ -1,14 +1,13 @@
 """Exact and approximate k-nearest-neighbour search in rate-feature space.
 
-Exact search splits the work into tiles: query rows and reference rows
-are hashed into blocks of about ``block_rows`` rows, every (query block,
-reference block) pair meets in one ``cogroup().applyInPandas`` task, and
-that task keeps only the best ``k`` references per query row. A final
-``row_number`` per query row over its (number of reference blocks x k)
-candidates gives the global answer. Memory per task is bounded by the
-block size; total work stays quadratic, which is what exactness costs.
-For inputs where that is too much, ``approximate_neighbours`` looks only
-into the cells nearest to each query.
+Exact search works on distinct vectors, since many bookings share all their rates. The
+reference vectors are put into cells around pivots, about the square root of their number,
+and each cell is cut into rings by distance to its pivot (see ``CellIndex``). A query first
+looks into its own ring. Its k-th distance there is a radius, and the triangle inequality
+then rules out every ring that must lie beyond it. A last ranking over what both searches
+found gives the answer. Tasks hold one ring and a block of queries.
+For inputs where even that is too much, ``approximate_neighbours`` looks only into the cells
+nearest to each query.
 
 Distances are Euclidean over features rounded to six decimals, with
 squared differences added in feature order; ties go to the smaller
@@ -18,6 +17,8 @@ reference id, so results do not depend on how rows were partitioned.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -26,16 +27,127 @@ from pyspark.sql import functions as F
 
 DEFAULT_BLOCK_ROWS = 2000
 ROUND_DIGITS = 6
+# Bounds are compared with this much slack, so that rounding errors never rule out a ring.
+SLACK = 1e-9
 
 _TILE_SCHEMA = "qid long, rid long, distance double"
+_RESULT_SCHEMA = "qid long, rank int, rid long, distance double"
 
 
 def _rounded(df: DataFrame, id_col: str, features: str = "features") -> DataFrame:
+    """Rows (_id, _f) without those whose features contain NULL."""
     return df.select(F.col(id_col).cast("long").alias("_id"),
-                     F.transform(features, lambda x: F.round(x, ROUND_DIGITS)).alias("_f"))
+                     F.transform(features, lambda x: F.round(x, ROUND_DIGITS)).alias("_f")).where(
+                         ~F.exists("_f", lambda x: x.isNull()))
 
 
-def _tile_top_k(k: int, exclude_self: bool):
+@dataclass
+class CellIndex:
+    """Pivots, and per ring its cell, its inner and outer distance to the pivot, and its rows.
+
+    Both grow with the square root of the reference rows, so the index fits into every task.
+    """
+
+    pivots: np.ndarray
+    cell: np.ndarray
+    inner: np.ndarray
+    outer: np.ndarray
+    rows: np.ndarray
+
+    def distances(self, vectors: np.ndarray) -> np.ndarray:
+        return pivot_distances(vectors, self.pivots)
+
+    def lower_bounds(self, to_pivots: np.ndarray) -> np.ndarray:
+        """Per vector and ring, a distance that none of the ring's rows comes below.
+
+        A row lies between the inner and the outer distance from its pivot, and it is at least as
+        close to its own pivot as to the one nearest to the vector.
+        """
+        own = to_pivots[:, self.cell]
+        beyond = (own - to_pivots.min(axis=1)[:, None]) / 2
+        return np.maximum(np.maximum(own - self.outer, self.inner - own), beyond)
+
+
+def pivot_distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    squares = np.zeros((len(vectors), len(pivots)))
+    for j in range(pivots.shape[1]):
+        squares += (vectors[:, j, None] - pivots[None, :, j]) ** 2
+    return np.sqrt(squares)
+
+
+def _matrices(vectors: pd.Series, width: int) -> Iterator[np.ndarray]:
+    """The vectors in blocks whose distances to ``width`` points take a few megabytes."""
+    step = max(1, (1 << 20) // max(1, width))
+    for start in range(0, len(vectors), step):
+        yield np.stack(vectors.iloc[start:start + step].to_numpy()).astype(np.float64)
+
+
+def _drawn(vectors: DataFrame, count: int) -> np.ndarray:
+    """``count`` of the distinct vectors, chosen by hash."""
+    rows = vectors.orderBy(F.xxhash64("_f"), "_f").limit(count).collect()
+    return np.array([row["_f"] for row in rows], dtype=np.float64)
+
+
+def build_index(points: DataFrame, ring_rows: int = DEFAULT_BLOCK_ROWS) -> tuple[CellIndex, DataFrame]:
+    """The index of distinct reference vectors (_id, _f, ...), and the vectors with their ``ring``."""
+    count = points.count()
+    pivots = _drawn(points.select("_f"), max(1, math.isqrt(count)))
+
+    @F.pandas_udf("cell int, reach double")
+    def nearest_pivot(vectors: pd.Series) -> pd.DataFrame:
+        found = []
+        for block in _matrices(vectors, len(pivots)):
+            far = pivot_distances(block, pivots)
+            found.append(pd.DataFrame({"cell": far.argmin(axis=1), "reach": far.min(axis=1)}))
+        return pd.concat(found)
+
+    placed = points.withColumn("_at", nearest_pivot("_f"))
+    outward = Window.partitionBy("_at.cell").orderBy("_at.reach", "_id")
+    # Rings of at least the square root of the rows keep the index as small as the pivots.
+    part = F.floor((F.row_number().over(outward) - 1) / max(ring_rows, math.isqrt(count)))
+    placed = placed.withColumn("_part", part.cast("int")).checkpoint(eager=True)
+    rings = (placed.groupBy(F.col("_at.cell").alias("cell"), "_part").agg(
+        F.min("_at.reach").alias("inner"), F.max("_at.reach").alias("outer"), F.count(F.lit(1)).alias("rows"))
+        .orderBy("cell", "_part").collect())
+    index = CellIndex(pivots, *[np.array([r[name] for r in rings]) for name in ("cell", "inner", "outer", "rows")])
+    names = points.sparkSession.createDataFrame([(r["cell"], r["_part"], i) for i, r in enumerate(rings)],
+                                                "_cell int, _ring_part int, ring int")
+    at_ring = (F.col("_at.cell") == F.col("_cell")) & (F.col("_part") == F.col("_ring_part"))
+    return index, placed.join(F.broadcast(names), at_ring).select(*points.columns, "ring")
+
+
+def own_ring(queries: DataFrame, index: CellIndex, k: int) -> DataFrame:
+    """Queries (_id, _f) with the ``ring`` to search first and a ``radius`` that holds k rows for sure."""
+    @F.pandas_udf("ring int, radius double")
+    def first(vectors: pd.Series) -> pd.DataFrame:
+        found = []
+        for block in _matrices(vectors, len(index.cell)):
+            far = index.distances(block)
+            # The pivots are reference rows themselves.
+            radius = np.partition(far, k - 1, axis=1)[:, k - 1] if k <= far.shape[1] else np.full(len(far), np.inf)
+            found.append(pd.DataFrame({"ring": index.lower_bounds(far).argmin(axis=1), "radius": radius}))
+        return pd.concat(found)
+
+    return queries.withColumn("_first", first("_f")).select("_id", "_f", "_first.ring", "_first.radius")
+
+
+def other_rings(queries: DataFrame, index: CellIndex) -> DataFrame:
+    """Queries (_id, _f, ring, radius) once per further ring that may hold a row within their radius."""
+    @F.pandas_udf("array<int>")
+    def within(vectors: pd.Series, rings: pd.Series, radii: pd.Series) -> pd.Series:
+        found, start = [], 0
+        for block in _matrices(vectors, len(index.cell)):
+            part = slice(start, start + len(block))
+            start += len(block)
+            reached = index.lower_bounds(index.distances(block)) <= radii.to_numpy()[part, None] + SLACK
+            reached[np.arange(len(block)), rings.to_numpy()[part]] = False
+            found += [np.flatnonzero(row) for row in reached]
+        return pd.Series(found)
+
+    return queries.select("_id", "_f", F.explode(within("_f", "ring", "radius")).alias("ring"))
+
+
+def _tile_top_k(k: int):
     def run(queries: pd.DataFrame, refs: pd.DataFrame) -> pd.DataFrame:
         if queries.empty or refs.empty:
             return pd.DataFrame({"qid": pd.Series(dtype="int64"), "rid": pd.Series(dtype="int64"),
@@ -51,8 +163,7 @@ def _tile_top_k(k: int, exclude_self: bool):
         for j in range(q.shape[1]):
             diff = q[:, j, None] - r[None, :, j]
             acc += diff * diff
-        if exclude_self:
-            acc[qid[:, None] == rid[None, :]] = np.inf
+        acc = np.sqrt(acc)  # ranked by distance, as squares can differ where distances are equal
         take = min(k, len(r))
         if take < len(r):
             idx = np.argpartition(acc, take - 1, axis=1)[:, :take]
@@ -70,82 +181,103 @@ def _tile_top_k(k: int, exclude_self: bool):
             hit = np.nonzero(acc[i] <= kth[i])[0]
             idx[i] = hit[np.lexsort((hit, acc[i, hit]))][:take]
         dist = np.take_along_axis(acc, idx, axis=1)
-        out = pd.DataFrame({"qid": np.repeat(qid, take), "rid": rid[idx].ravel(),
-                            "distance": np.sqrt(dist).ravel()})
-        return out[np.isfinite(out["distance"])]
+        return pd.DataFrame({"qid": np.repeat(qid, take), "rid": rid[idx].ravel(), "distance": dist.ravel()})
     return run
 
 
+def _searched(queries: DataFrame, points: DataFrame, k: int, block_rows: int) -> DataFrame:
+    """The k best points of its ring for each query row; both sides have _id, _f and ring."""
+    blocks = queries.groupBy("ring").agg(F.ceil(F.count(F.lit(1)) / block_rows).cast("int").alias("_blocks"))
+    blocks = F.broadcast(blocks)  # a row per ring, as in the index
+    dealt = queries.join(blocks, "ring").withColumn("_block", F.pmod(F.xxhash64("_id"), F.col("_blocks")).cast("int"))
+    copied = points.join(blocks, "ring").withColumn("_block", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+    return (dealt.select("_id", "_f", "ring", "_block").groupBy("ring", "_block")
+            .cogroup(copied.select("_id", "_f", "ring", "_block").groupBy("ring", "_block"))
+            .applyInPandas(_tile_top_k(k), _TILE_SCHEMA))
+
+
+def _first_of_each(rows: DataFrame) -> DataFrame:
+    """Each distinct vector (_f) with its smallest id (_id)."""
+    return rows.groupBy("_f").agg(F.min("_id").alias("_id")).checkpoint(eager=True)
+
+
+def _distinct_vectors(rows: DataFrame, ids: int) -> DataFrame:
+    """Each distinct vector (_f) with its smallest id (_id) and its ``ids`` smallest ones (_ids)."""
+    rank = F.row_number().over(Window.partitionBy("_f").orderBy("_id"))
+    return rows.withColumn("_n", rank).where(F.col("_n") <= ids).groupBy("_f").agg(
+        F.min("_id").alias("_id"), F.array_sort(F.collect_list("_id")).alias("_ids")).checkpoint(eager=True)
+
+
+def _ranked(rows: DataFrame, asked: DataFrame, points: DataFrame, found: DataFrame, k: int,
+            exclude_self: bool = False) -> DataFrame:
+    """The k best reference rows of every query row, from pairs of distinct vectors (qid, rid, distance).
+
+    Each of the k best rows has one of the k vectors that are best by (distance, smallest id).
+    """
+    wanted = k + 1 if exclude_self else k
+    best = Window.partitionBy("qid").orderBy("distance", "rid")
+    vectors = found.withColumn("_n", F.row_number().over(best)).where(F.col("_n") <= wanted)
+    near = vectors.join(points.select(F.col("_id").alias("rid"), "_ids"), "rid").select(
+        F.col("qid").alias("_first"), "distance", F.explode("_ids").alias("_rid"))
+    near = near.groupBy("_first").agg(F.array_sort(F.collect_list(F.struct("distance", "_rid"))).alias("_near"))
+    answers = asked.select("_f", F.col("_id").alias("_first")).join(near, "_first").select("_f", "_near")
+    others = F.filter("_near", lambda n: n["_rid"] != F.col("_id")) if exclude_self else F.col("_near")
+    return (rows.join(answers, "_f").select(F.col("_id").alias("qid"), F.posexplode(F.slice(others, 1, k)))
+            .select("qid", (F.col("pos") + 1).alias("rank"), F.col("col._rid").alias("rid"),
+                    F.col("col.distance").alias("distance")))
+
+
 def nearest_neighbours(queries: DataFrame, refs: DataFrame, k: int = 5, query_id: str = "qid",
                        ref_id: str = "rid", features: str = "features", exclude_self: bool = False,
                        block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Exact k nearest reference rows per query row: (qid, rank, rid, distance).
 
-    Rows whose features contain NULL are left out.
+    Rows whose features contain NULL are left out. With ``exclude_self`` a row
+    is not its own neighbour.
     """
-    q = _rounded(queries, query_id, features).where(~F.exists("_f", lambda x: x.isNull()))
-    r = _rounded(refs, ref_id, features).where(~F.exists("_f", lambda x: x.isNull()))
-    nq, nr = q.count(), r.count()
-    if nq == 0 or nr == 0:
-        return queries.sparkSession.createDataFrame([], "qid long, rank int, rid long, distance double")
-    qb = max(1, math.ceil(nq / block_rows))
-    rb = max(1, math.ceil(nr / block_rows))
-    # Each query row meets every reference block, and each reference row every query block.
-    q_tiles = q.withColumn("_qb", F.pmod(F.xxhash64("_id"), F.lit(qb))) \
-        .withColumn("_rb", F.explode(F.sequence(F.lit(0), F.lit(rb - 1))))
-    r_tiles = r.withColumn("_rb", F.pmod(F.xxhash64("_id"), F.lit(rb))) \
-        .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(qb - 1))))
-    cand = (q_tiles.groupBy("_qb", "_rb").cogroup(r_tiles.groupBy("_qb", "_rb"))
-            .applyInPandas(_tile_top_k(k, exclude_self), _TILE_SCHEMA))
-    w = Window.partitionBy("qid").orderBy("distance", "rid")
-    return (cand.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
-            .select("qid", "rank", "rid", "distance"))
+    rows = _rounded(queries, query_id, features)
+    wanted = k + 1 if exclude_self else k  # the row itself may take one place
+    points = _distinct_vectors(_rounded(refs, ref_id, features), wanted)
+    own = points.select(F.col("_f").alias("_f"), F.col("_id").alias("_id"))  # new columns, as both sides are joined
+    asked = own if queries is refs and query_id == ref_id else _first_of_each(rows)
+    if points.isEmpty() or asked.isEmpty():
+        return queries.sparkSession.createDataFrame([], _RESULT_SCHEMA)
+    index, placed = build_index(points.select("_id", "_f"), block_rows)
+    starts = own_ring(asked, index, wanted).checkpoint(eager=True)
+    near = _searched(starts, placed, wanted, block_rows).checkpoint(eager=True)
+    kth = near.groupBy(F.col("qid").alias("_id")).agg(
+        F.when(F.count(F.lit(1)) >= wanted, F.max("distance")).alias("_kth"))
+    radius = F.least("radius", F.coalesce("_kth", F.lit(math.inf))).alias("radius")
+    reached = starts.join(kth, "_id", "left").select("_id", "_f", "ring", radius)
+    visits = other_rings(reached, index).checkpoint(eager=True)
+    found = near.union(_searched(visits, placed, wanted, block_rows))
+    return _ranked(rows, asked, points, found, k, exclude_self)
 
 
 def approximate_neighbours(queries: DataFrame, refs: DataFrame, k: int = 5, query_id: str = "qid",
                            ref_id: str = "rid", features: str = "features", probes: int = 12,
-                           max_cells: int = 1024, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """Approximate k nearest neighbours through cells around pivot vectors.
-
-    Every reference row belongs to the cell of its nearest pivot; about the
-    square root of the row count, at most ``max_cells``, are drawn by hash.
-    A query looks into its ``probes`` nearest cells and into further ones
-    until they hold ``k`` rows, so it gets ``k`` neighbours whenever there
-    are as many. A crowded cell is split into blocks of ``block_rows``.
+                           block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Approximate k nearest neighbours: (qid, rank, rid, distance).
+
+    A query looks into the ``probes`` rings that may come closest to it and into
+    further ones until they hold ``k`` rows, so it gets ``k`` neighbours whenever
+    there are as many.
     """
-    usable = ~F.exists("_f", lambda x: x.isNull())
-    q, r = _rounded(queries, query_id, features).where(usable), _rounded(refs, ref_id, features).where(usable)
-    cells = min(max_cells, math.isqrt(r.count()))
-    drawn = r.select("_f").distinct().orderBy(F.xxhash64("_f"), "_f").limit(max(1, cells)).collect()
-    if not drawn:
-        return queries.sparkSession.createDataFrame([], "qid long, rank int, rid long, distance double")
-    pivots = np.array([row["_f"] for row in drawn], dtype=np.float64)
-
-    def by_distance(vectors: pd.Series) -> np.ndarray:
-        rows = np.stack(vectors.to_numpy()).astype(np.float64)
-        square = (rows ** 2).sum(1)[:, None] - 2 * rows @ pivots.T + (pivots ** 2).sum(1)
-        return np.argsort(square, axis=1, kind="stable")
-
-    def home(vectors: pd.Series) -> pd.Series:
-        return pd.Series(by_distance(vectors)[:, 0])
-
-    placed = r.withColumn("_cell", F.pandas_udf(home, "int")("_f"))
-    held = np.zeros(len(pivots), dtype=np.int64)
-    for row in placed.groupBy("_cell").count().collect():  # a row per cell
-        held[row["_cell"]] = row["count"]
-    blocks = np.maximum(1, -(-held // block_rows))
+    rows = _rounded(queries, query_id, features)
+    points, asked = _distinct_vectors(_rounded(refs, ref_id, features), k), _first_of_each(rows)
+    if points.isEmpty() or asked.isEmpty():
+        return queries.sparkSession.createDataFrame([], _RESULT_SCHEMA)
+    index, placed = build_index(points.select("_id", "_f"), block_rows)
 
+    @F.pandas_udf("array<int>")
     def visited(vectors: pd.Series) -> pd.Series:
-        order = by_distance(vectors)
-        enough = (np.cumsum(held[order], axis=1) < k).sum(axis=1) + 1
-        return pd.Series([row[:max(probes, n)] for row, n in zip(order, enough)])
-
-    block_count = F.element_at(F.array(*[F.lit(int(b)) for b in blocks]), F.col("_cell") + 1)
-    r_tiles = placed.withColumn("_block", F.pmod(F.xxhash64("_id"), block_count).cast("int"))
-    q_tiles = (q.withColumn("_cell", F.explode(F.pandas_udf(visited, "array<int>")("_f")))
-               .withColumn("_block", F.explode(F.sequence(F.lit(0), block_count - 1))))
-    cand = (q_tiles.groupBy("_cell", "_block").cogroup(r_tiles.groupBy("_cell", "_block"))
-            .applyInPandas(_tile_top_k(k, False), _TILE_SCHEMA))
-    w = Window.partitionBy("qid").orderBy("distance", "rid")
-    return (cand.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
-            .select("qid", "rank", "rid", "distance"))
+        found = []
+        for block in _matrices(vectors, len(index.cell)):
+            far = index.distances(block)
+            order = np.lexsort((far[:, index.cell], index.lower_bounds(far)), axis=1)
+            enough = (np.cumsum(index.rows[order], axis=1) < k).sum(axis=1) + 1
+            found += [ring[:max(probes, n)] for ring, n in zip(order, enough, strict=True)]
+        return pd.Series(found)
+
+    visits = asked.select("_id", "_f", F.explode(visited("_f")).alias("ring")).checkpoint(eager=True)
+    return _ranked(rows, asked, points, _searched(visits, placed, k, block_rows), k)

@@ -129,6 +129,22 @@ def rate_tables(rows: DataFrame, spec: list[tuple[str, ...]] = DEFAULT_SPEC,
                                                 "flown_count", "total_count"))
 
 
+def rate_tables_by_run(rows: DataFrame, spec: list[tuple[str, ...]], part: str, runs: list[Column],
+                       label: str = LABEL) -> DataFrame:
+    """Like ``rate_tables``, with an array in ``percent``: one rate per validation run.
+
+    A run learns from the rows whose ``part``, such as a fold or a period, meets its condition. One
+    aggregate counts per key and part, and each run adds up the parts that it may see. Where these
+    hold no row of a key, its rate is NULL.
+    """
+    counts = rate_tables(rows, [(*item, part) for item in spec], label)
+    feature = F.regexp_replace("feature", f"_{part}_FLOWN_RATE$", "_FLOWN_RATE").alias("feature")
+    seen = lambda run, column: F.sum(F.when(run, F.col(column)))
+    return counts.groupBy(feature, *spec_key_columns(spec)).agg(
+        F.sum("total_count").alias("total_count"),
+        F.array(*[seen(run, "flown_count").cast("double") / seen(run, "total_count") for run in runs]).alias("percent"))
+
+
 def group_totals(rows: DataFrame, keys: list[str], label: str = LABEL) -> DataFrame:
     """Each row with its group's flown count and size; NULL when a key is NULL.
 

@@ -67,9 +67,9 @@ def _brute_knn(q, r, k, exclude_self=False):
             d = 0.0
             for a, b in zip(qv, rv):
                 d += (round(a, 6) - round(b, 6)) ** 2
-            cands.append((d, ri))
+            cands.append((math.sqrt(d), ri))
         cands.sort()
-        out[qi] = [(ri, math.sqrt(d)) for d, ri in cands[:k]]
+        out[qi] = [(ri, d) for d, ri in cands[:k]]
     return out
 
 
@@ -99,6 +99,39 @@ def test_self_neighbours_are_excluded(spark):
         assert expected[row["qid"]][row["rank"] - 1][0] == row["rid"]
 
 
+def test_more_rows_are_compared_with_a_smaller_share(spark):
+    """Eight times the rows take far fewer than 64 times the comparisons, and the answer stays exact."""
+    def compared(count):
+        draw = np.random.default_rng(count)
+        points = draw.random((count, 3)).round(6)
+        rows = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "_id long, _f array<double>")
+        index, _ = neighbors.build_index(rows, ring_rows=50)
+        assert index.rows.sum() == count
+        far = np.sqrt(((points[:, None] - points[None]) ** 2).sum(axis=2))
+        radius = np.partition(far, 5, axis=1)[:, 5]
+        starts = neighbors.own_ring(rows, index, 6)
+        assert all(r.radius >= radius[r._id] - 1e-12 for r in starts.collect())
+        radii = spark.createDataFrame([(i, float(r)) for i, r in enumerate(radius)], "_id long, radius double")
+        visits = neighbors.other_rings(starts.drop("radius").join(radii, "_id"), index).union(starts.select("_id", "_f", "ring"))
+        return sum(int(index.rows[r.ring]) for r in visits.collect())
+
+    few, many = compared(500), compared(4000)
+    assert many < 4000 ** 2 / 4 and many < 32 * few
+
+
+@pytest.mark.parametrize("exclude_self", [False, True])
+def test_neighbours_over_many_rings_match_brute_force(spark, exclude_self):
+    draw = np.random.default_rng(7)
+    # Few distinct values make ties and repeated vectors; one vector holds a third of all rows.
+    rows = [(i, [0.5] * 3 if i % 3 == 0 else (draw.integers(0, 12, 3) / 12).tolist()) for i in range(900)]
+    frame = spark.createDataFrame(rows + [(9999, [None, 0.1, 0.2])], "row_id long, features array<double>")
+    got = neighbors.nearest_neighbours(frame, frame, 5, "row_id", "row_id", exclude_self=exclude_self, block_rows=10)
+    found = {}
+    for r in got.orderBy("qid", "rank").collect():
+        found.setdefault(r.qid, []).append(r.rid)
+    assert found == {i: [n for n, _ in near] for i, near in _brute_knn(rows, rows, 5, exclude_self).items()}
+
+
 def _smote_input(spark, n_major, n_minor):
     labels = [0] * n_major + [1] * n_minor
     return _rows(spark, n_major + n_minor, labels, seed=5)
