@@ -272,15 +272,17 @@ class RateEncoder:
 
         Small items are broadcast joins. One large item is joined directly;
         several large items go through the rows' distinct key combinations,
-        so the rows are shuffled once however many large items there are.
+        so the rows are shuffled once however many large items there are. A
+        stream has no such combinations to count, and joins them one by one.
         """
         large = [item for item in self.spec if self.sizes.get(rate_column(item), 0) > self.max_broadcast_rows]
         out = rows
         for item in self.spec:
             if item not in large:
                 out = self._join_small(out, item)
-        if len(large) == 1:
-            out = self._join_large(out, large[0])
+        if len(large) == 1 or rows.isStreaming:
+            for item in large:
+                out = self._join_large(out, item)
         elif large:
             out = self._join_through_key_combinations(out, large)
         return out.select(*rows.columns, *rate_columns(self.spec))
