@@ -6,11 +6,12 @@ so the cost is one scan however many columns a table has.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from paxcast.functions import booking_columns as bc
+from paxcast.sources import store
 
 
 def _is_missing(df: DataFrame, c: str):
@@ -48,6 +49,44 @@ def table_profile(df: DataFrame, table_name: str) -> DataFrame:
                           "non_null")
 
 
+# Sketch sizes: distinct counts are off by about 0.8 %, ranks of quantiles by about 0.4 %.
+HLL_LOG_SIZE = 14
+KLL_SIZE = 800
+QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+
+
+def add_to_profile(table: str, batch: DataFrame, batch_id: str, quantile_columns: tuple[str, ...] = ("PAX",)) -> None:
+    """Store a batch's counts and sketches, a row per column; a batch that comes again replaces itself.
+
+    ``quantile_columns`` hold whole numbers and get quartiles.
+    """
+    def summary(i: int, name: str) -> Column:
+        return F.struct(F.lit(name).alias("column_name"), F.col("_rows").alias("rows"), F.col(f"_n{i}").alias("non_null"),
+                        F.col(f"_d{i}").alias("distinct_sketch"), F.col(f"_q{i}").alias("quantile_sketch"))
+
+    aggregates = [F.count(F.lit(1)).alias("_rows")]
+    for i, name in enumerate(batch.columns):
+        value = F.col(f"`{name}`")
+        quantiles = F.kll_sketch_agg_bigint(value, KLL_SIZE) if name in quantile_columns else F.lit(None).cast("binary")
+        aggregates += [F.count(value).alias(f"_n{i}"), quantiles.alias(f"_q{i}"),
+                       # Hashed first, as the sketch would leave out empty text.
+                       F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), HLL_LOG_SIZE).alias(f"_d{i}")]
+    rows = batch.agg(*aggregates).select(F.inline(F.array(*[summary(i, c) for i, c in enumerate(batch.columns)])))
+    store.put_batch(table, rows, batch_id)
+
+
+def current_profile(spark: SparkSession, table: str) -> DataFrame:
+    """Per column over all batches: rows, non_null, distinct_values (estimated) and quartiles where kept."""
+    merged = spark.read.parquet(table).groupBy("column_name").agg(
+        F.sum("rows").alias("rows"), F.sum("non_null").alias("non_null"),
+        F.hll_union_agg("distinct_sketch").alias("d"),
+        F.kll_merge_agg_bigint(F.when(F.col("non_null") > 0, F.col("quantile_sketch"))).alias("q"),
+        F.max(F.col("quantile_sketch").isNotNull() & (F.col("non_null") > 0)).alias("ranked"))
+    quartiles = [F.when(F.col("ranked"), F.kll_sketch_get_quantile_bigint("q", F.lit(rank))).alias(name)
+                 for name, rank in QUARTILES.items()]
+    return merged.select("column_name", "rows", "non_null", F.hll_sketch_estimate("d").alias("distinct_values"), *quartiles)
+
+
 def class_counts(rows: DataFrame, label: str = "FLOWN_STATUS") -> DataFrame:
     return rows.groupBy(label).agg(F.count(F.lit(1)).alias("rows"))
 

@@ -7,6 +7,7 @@ the override, output and scoring steps a deterministic input.
 
 from __future__ import annotations
 
+import time
 import uuid
 from functools import reduce
 
@@ -24,6 +25,7 @@ from paxcast.sources.tables import read_table
 OUTPUT_COLUMNS = ["PNR", "BOOKING_DATE", "PNR_TYPE"]
 # Header names of the written output file.
 OUTPUT_HEADER = {"BOOKING_DATE": "BOOKING DATE", "PNR_TYPE": "PNR TYPE"}
+_COMPLETE_RUNS = "run string, completed_ns long"
 
 
 def agent_rule_prediction(train_bookings: DataFrame, bookings: DataFrame, out: str = "predicted") -> DataFrame:
@@ -47,6 +49,23 @@ def write_output(spark: SparkSession, formatted: DataFrame, folder: str) -> Data
     return csv_io.read_back_csv(spark, folder, OUTPUT_COLUMNS, OUTPUT_HEADER)
 
 
+def publish_output(spark: SparkSession, formatted: DataFrame, place: str) -> None:
+    """Write the output CSV beside the one that ``place`` shows, and show it once it is complete.
+
+    Each run writes to a folder of its own. The last step adds one line to a list of complete runs,
+    so a stop at any moment leaves either the whole old or the whole new output in view.
+    """
+    run = uuid.uuid4().hex
+    csv_io.write_text_csv(formatted.select(*OUTPUT_COLUMNS), f"{place}/{run}", OUTPUT_HEADER)
+    spark.createDataFrame([(run, time.time_ns())], _COMPLETE_RUNS).coalesce(1).write.mode("append").json(f"{place}/complete")
+
+
+def published_output(spark: SparkSession, place: str) -> DataFrame:
+    """The output that was completed last."""
+    run = spark.read.schema(_COMPLETE_RUNS).json(f"{place}/complete").orderBy(F.desc("completed_ns")).first()["run"]
+    return csv_io.read_back_csv(spark, f"{place}/{run}", OUTPUT_COLUMNS, OUTPUT_HEADER)
+
+
 def _score_dataset(spark: SparkSession, root: str) -> StoredDataset:
     return load_parquet_dataset(spark, root, "score")
 
