@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from threading import BoundedSemaphore
 
 from pyspark.ml.classification import (DecisionTreeClassificationModel, DecisionTreeClassifier,
                                        GBTClassificationModel, GBTClassifier, LinearSVC, LinearSVCModel,
@@ -33,6 +34,8 @@ DEFAULT_SEED = 42
 # The deepest tree MLlib grows; stands for "no depth limit".
 MAX_TREE_DEPTH = 30
 KNN_K = 5
+# However many folds and models are compared, no more than this many fits run together.
+CONCURRENT_FITS = BoundedSemaphore(12)
 
 
 def _check_name(name: str) -> str:
@@ -134,7 +137,8 @@ def fit(name: str, train: DataFrame, id_col: str = "row_id", seed: int = DEFAULT
     n_rows = n_rows if n_rows is not None else train.count()
     n_features = len(train.select("features").first()["features"])
     est = make_estimator(name, n_rows, n_features, seed, gbt_rounds)
-    return FittedModel(name=name, model=est.fit(_ml_input(train)), id_col=id_col)
+    with CONCURRENT_FITS:
+        return FittedModel(name=name, model=est.fit(_ml_input(train)), id_col=id_col)
 
 
 def knn_votes(refs: DataFrame, rows: DataFrame, row_id: str, ref_id: str = "row_id",

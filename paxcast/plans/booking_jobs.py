@@ -260,7 +260,8 @@ RATE_ENCODE_SCORE_SQL = encode_sql("group_pnr_score", False)
 
 def mean_impute_score(spark: SparkSession, root: str) -> DataFrame:
     """Scoring rates with gaps filled by each column's mean over the scoring rows."""
-    return features.mean_impute(rate_encode_score(spark, root))
+    # Written once: the means and the result both read the encoded rows.
+    return features.mean_impute(rate_encode_score(spark, root).checkpoint(eager=True))
 
 
 MEAN_IMPUTE_SQL = (f"WITH e AS ({RATE_ENCODE_SCORE_SQL}) SELECT REC_LOCATOR, PNR_CREATION_DATE, "
@@ -295,7 +296,8 @@ SELECT_FEATURES_SQL = (f"SELECT PNR_KEY, REC_LOCATOR, PNR_CREATION_DATE, inc_age
 def training_feature_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Rate features (gaps filled with training means) packed in spec order, with the label."""
     train = load_training_bookings(spark, root)
-    encoded = rates.RateEncoder.fit(train).transform(train)
+    encoded = rates.RateEncoder.fit(train).transform(train).select(
+        "REC_LOCATOR", "PNR_CREATION_DATE", "FLOWN_STATUS", *rates.rate_columns()).checkpoint(eager=True)
     return features.feature_matrix(encoded, keep=["REC_LOCATOR", "PNR_CREATION_DATE"])
 
 

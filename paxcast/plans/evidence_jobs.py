@@ -197,7 +197,7 @@ def actuals_keyed(spark: SparkSession, root: str) -> DataFrame:
 def upsert_outcomes(spark: SparkSession, store_path: str, actuals: DataFrame) -> DataFrame:
     """Add a batch of the outcome feed to the stored versions; adding it again changes nothing."""
     versions = outcomes.outcome_versions(actuals)
-    store.put_batch(store_path, versions, f"feed-{uuid.uuid4().hex}")
+    store.put_batch(store_path, versions, store.content_id(versions))
     return store.distinct_rows(spark, store_path, versions.schema)
 
 
@@ -265,7 +265,8 @@ def latest_pax_per_booking(spark: SparkSession, root: str, store_path: str | Non
     bookings = keyed[0].unionByName(keyed[1])
     hist = with_key(read_table(spark, root, "pnr_pax_hist"), "PNR", "BOOKING_DATE")
     store_path = store_path or work_dir(spark, "pax-history-store")
-    store.put_batch(store_path, hist.where(F.col("PNR_KEY").isNotNull()), f"feed-{uuid.uuid4().hex}")
+    keyed_hist = hist.where(F.col("PNR_KEY").isNotNull())
+    store.put_batch(store_path, keyed_hist, store.content_id(keyed_hist))
     return outcomes.latest_pax(bookings, store.distinct_rows(spark, store_path, hist.schema))
 
 

@@ -24,6 +24,11 @@ def _locator(column: str) -> Column:
     return F.upper(bc.strip_space(column))
 
 
+def _utc_date(moment: str) -> Column:
+    """The day in UTC, whatever time zone the session is set to."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(moment) / 86_400_000_000).cast("int"))
+
+
 def _match_or_spread(column: str, *others: str) -> Column:
     """``column`` as a join key; NULL becomes text that matches nothing and differs from row to row."""
     return F.coalesce(F.col(column), F.concat(F.lit("\u0000"), F.xxhash64(*others).cast("string")))
@@ -61,7 +66,7 @@ def link_by_date(evidence: DataFrame, bookings: DataFrame) -> DataFrame:
     bookings as there are days, however many rows it holds.
     """
     rows = evidence.withColumns({"locator": _locator("PNR"), "own_date": bc.calendar_date("date_text")})
-    rows = rows.withColumn("claim_date", F.coalesce("own_date", F.to_date("recorded_at")))
+    rows = rows.withColumn("claim_date", F.coalesce("own_date", _utc_date("recorded_at")))
     rows = rows.withColumn("exact", F.col("own_date").isNotNull())
     claims = rows.where(F.col("locator").isNotNull() & F.col("claim_date").isNotNull()).select(
         "locator", "claim_date", "exact").distinct()
