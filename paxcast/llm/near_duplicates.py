@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paxcast.llm.components import connected_components
-from paxcast.llm.tables import saved
+from paxcast.llm.tables import saved, split_by_ids
 from paxcast.llm.words import SPACED, mix, split_words, text_chunks
 from paxcast.sources.tables import read_table
 
@@ -145,7 +145,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
     stars = saved(buckets.where("doc_id != lead").select(F.col("lead").alias("grp"), "doc_id").distinct(), "stars")
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    texts = saved(texts.join(buckets.select("doc_id").distinct(), "doc_id", "left_semi"), "candidate-texts")
+    in_buckets = buckets.select("doc_id").distinct()
+    texts = saved(split_by_ids(texts, in_buckets)[0].join(in_buckets, "doc_id", "left_semi"), "candidate-texts")
     groups = (stars.select("grp", "doc_id", F.col("doc_id").alias("side"), F.lit(False).alias("probe"))
               .union(stars.select("grp", "grp", "grp", F.lit(True)).distinct()))
     links = saved(confirmed_links(groups, texts, size, percent), "links")
@@ -172,7 +173,9 @@ def without_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -
     Of rows that repeat a doc_id one stays. Rows without a doc_id all stay.
     """
     judged = saved(near_duplicates(docs, size, percent).select("doc_id", "kept"), "judged")
-    rest = docs.join(judged.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    dropped = saved(judged.where("not kept").select("doc_id").distinct(), "dropped")
+    doubtful, rest = split_by_ids(docs, dropped)
+    rest = rest.union(doubtful.join(dropped, "doc_id", "left_anti").select(docs.columns))
     repeated = judged.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
     if repeated.isEmpty():
         return rest

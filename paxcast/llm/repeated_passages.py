@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from paxcast.llm.firsts import with_first_document
-from paxcast.llm.tables import saved
+from paxcast.llm.tables import saved, split_by_ids
 from paxcast.llm.words import SPACED, split_words, text_chunks, window_minima
 from paxcast.sources.tables import read_table
 
@@ -86,7 +86,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text", F.hash("text").alias("mark"))
     suffixes = texts.mapInArrow(_suffixes, SUFFIXES).repartitionByRange(*ORDER, "mark", "word").sortWithinPartitions(*ORDER)
     seeds = saved(suffixes.mapInArrow(_held_by_several, SUFFIXES).groupBy("doc_id", "mark").agg(F.collect_set("word").alias("words")), "seeds")
-    runs = texts.join(seeds, ["doc_id", "mark"]).select("doc_id", "mark", "text", "words").mapInArrow(_runs, RUNS)
+    runs = split_by_ids(texts, seeds.select("doc_id"))[0].join(seeds, ["doc_id", "mark"]).select("doc_id", "mark", "text", "words").mapInArrow(_runs, RUNS)
     found = (with_first_document(runs, "run", "runs")
              .select("doc_id", "mark", "first_word", (F.col("first_word") + MIN_WORDS).alias("end_word"), F.col("other_id").alias("kept_doc_id")))
     in_text = Window.partitionBy("doc_id", "mark").orderBy("first_word", "end_word")
@@ -120,9 +120,10 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     spans = (repeated_passages(docs).groupBy(F.col("doc_id").alias("cut_id"), F.col("mark").alias("cut_mark"))
              .agg(F.collect_list(F.struct("first_word", "n_words")).alias("cuts")))
     spans = saved(spans, "passages").hint("shuffle_hash")
-    joined = docs.alias("d").join(spans.alias("s"), (F.col("d.doc_id") == F.col("s.cut_id")) & (F.hash("d.text") == F.col("s.cut_mark")), "left")
+    cut, whole = split_by_ids(docs, spans.select("cut_id"))
+    joined = cut.alias("d").join(spans.alias("s"), (F.col("d.doc_id") == F.col("s.cut_id")) & (F.hash("d.text") == F.col("s.cut_mark")), "left")
     text = F.arrow_udf(_without, StringType())(F.col("d.text"), F.col("s.cuts"))
-    kept = joined.select(*[text.alias(c) if c == "text" else F.col(f"d.`{c}`") for c in docs.columns])
+    kept = joined.select(*[text.alias(c) if c == "text" else F.col(f"d.`{c}`") for c in docs.columns]).union(whole)
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else kept
 
 
