@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 1 << 20  # text handled at once; a longer single text is its own chunk
+CHUNK_BYTES = 1 << 18  # text handled at once, which takes about 55 times as much memory; a longer text is its own chunk
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
