@@ -30,9 +30,8 @@ def drop_benchmark_quotes(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents with their piece ids; the text becomes what the ids decode to."""
-    model = pieces.model_bytes()
-    encoded = pieces.with_pieces(docs, model)
-    return pieces.with_decoded_text(encoded.drop("text"), model).withColumnRenamed("decoded", "text")
+    encoded = pieces.with_pieces(docs, pieces.model_bytes(), decoded=True)
+    return encoded.drop("text").withColumnRenamed("decoded", "text")
 
 
 STAGES = [

@@ -105,12 +105,13 @@ def model_bytes(folder: str | None = None) -> bytes:
         return file.read()
 
 
-def with_pieces(docs: DataFrame, model: bytes) -> DataFrame:
+def with_pieces(docs: DataFrame, model: bytes, decoded: bool = False) -> DataFrame:
     """The documents with ``piece_ids`` (array of int) appended, or replaced; none for null and empty texts.
 
-    A literal U+2581 is encoded as the space that it stands for in the model.
+    A literal U+2581 is encoded as the space that it stands for in the model. With ``decoded`` the text
+    that the ids spell is appended too, as ``with_decoded_text`` does, without another pass.
     """
-    docs = docs.drop("piece_ids")
+    docs = docs.drop("piece_ids", *["decoded"] * decoded)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,9 +120,12 @@ def with_pieces(docs: DataFrame, model: bytes) -> DataFrame:
             packed = [pieces.encode(t or "") for t in chunk["text"].to_pylist()]
             bounds = np.cumsum([0, *map(len, packed)]) // 4
             ids = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(np.frombuffer(b"".join(packed), np.int32)))
-            yield pa.RecordBatch.from_arrays([*chunk.columns, ids], [*chunk.schema.names, "piece_ids"])
+            texts = [pa.array([pieces.decode(np.frombuffer(p, np.int32)) for p in packed], pa.string())] if decoded else []
+            yield pa.RecordBatch.from_arrays([*chunk.columns, ids, *texts],
+                                             [*chunk.schema.names, "piece_ids", *["decoded"] * decoded])
 
-    return docs.mapInArrow(encode, schema_with(docs, "piece_ids", ArrayType(IntegerType())))
+    schema = schema_with(docs, "piece_ids", ArrayType(IntegerType()))
+    return docs.mapInArrow(encode, schema.add("decoded", StringType()) if decoded else schema)
 
 
 def with_decoded_text(docs: DataFrame, model: bytes) -> DataFrame:

@@ -22,6 +22,8 @@ def test_pieces_round_trip(spark):
     docs = documents(spark, list(enumerate(TEXTS))).selectExpr("*", "'x' as piece_ids", "'y' as decoded")
     rows = pieces.with_decoded_text(pieces.with_pieces(docs, model), model).collect()
     assert [r.decoded for r in sorted(rows, key=lambda r: r.doc_id)] == [t or "" for t in TEXTS]
+    both = pieces.with_pieces(docs, model, decoded=True).collect()
+    assert {r.doc_id: (r.piece_ids, r.decoded) for r in both} == {r.doc_id: (r.piece_ids, r.decoded) for r in rows}
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
     assert all(library.decode(r.piece_ids) == (r.text or "") for r in rows)
     assert pieces.with_pieces(spark.createDataFrame([], COLUMNS), model).count() == 0
