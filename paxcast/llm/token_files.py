@@ -6,16 +6,20 @@ groups and pages are kept small, and their indexes let a reader fetch the docume
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from paxcast.llm.tables import saved
 from paxcast.llm.words import text_chunks
@@ -31,28 +35,62 @@ WRITE_OPTIONS = {
 }
 
 
+class WordIds(dict):
+    """Ids, as packed 32-bit numbers, of the words asked for, for tokenizers that keep words apart.
+
+    Words of printable ASCII and accented Latin letters are cut by the tokenizer's own pattern and
+    each part goes straight to its merges. All other words take the tokenizer's whole path.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, description: dict):
+        super().__init__()
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+        steps = (description["pre_tokenizer"] or {}).get("pretokenizers", [])
+        kinds = [s["type"] for s in steps], [n["type"] for n in (description["normalizer"] or {}).get("normalizers", [])]
+        self.cut = None
+        if kinds == (["Split", "ByteLevel"], ["NFC", "Replace", "Lowercase"]):
+            self.cut = regex.compile(steps[0]["pattern"]["Regex"]).findall
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters = {i: as_bytes.pre_tokenize_str(chr(i))[0][0] for i in range(0xC0, 0x100)}
+        # Special tokens are found before words are cut, so a word with the first character of one isn't plain.
+        special = {ord(t["content"][0]) for t in description["added_tokens"]}
+        self.plain = {chr(i) for i in [*range(0x21, 0x7F), *self.letters] if i not in special}
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= KEPT_WORDS:
+            self.clear()
+        if not self.cut or not self.plain.issuperset(word):
+            ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        else:
+            lower = word.lower()
+            parts = [lower] if lower.isalpha() else self.cut(lower)
+            if parts == [word]:
+                ids = array("I", [t.id for t in self.model.tokenize(word if word.isascii() else word.translate(self.letters))]).tobytes()
+            else:
+                ids = b"".join([self[part] for part in parts])
+        self[word] = ids
+        return ids
+
+
 @cache
-def _tokenizer(description: str) -> tuple[Tokenizer, dict[str, bytes]]:
-    """One per worker, with the ids of words seen so far."""
+def _tokenizer(description: str) -> tuple[Tokenizer, WordIds | None]:
+    """One per Python worker, with the ids of words seen so far if the tokenizer drops white space."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker per core already
-    return Tokenizer.from_str(description), {"": b""}
+    tokenizer = Tokenizer.from_str(description)
+    split = tokenizer.pre_tokenizer and [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str("a b")]
+    return tokenizer, WordIds(tokenizer, json.loads(description)) if split == ["a", "b"] else None
 
 
 def token_ids(texts: list[str | None], description: str) -> list[bytes]:
     """Packed 32-bit ids of each text.
 
-    The tokenizer drops white space and never joins what it separates, so that words can be encoded
-    one by one, each distinct word once.
+    A tokenizer that drops white space never joins what it separates, so that words can be encoded one
+    by one, each distinct word once. Others encode whole texts.
     """
     tokenizer, known = _tokenizer(description)
-    if len(known) > KEPT_WORDS:
-        known.clear()
-        known[""] = b""
-    split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-    new = list(set().union(*split).difference(known))
-    for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-        known[word] = np.array(found.ids, np.uint32).tobytes()
-    return [b"".join(map(known.__getitem__, words)) for words in split]
+    if known is None:
+        return [array("I", found.ids).tobytes() for found in tokenizer.encode_batch_fast([t or "" for t in texts], add_special_tokens=False)]
+    return [b"".join(map(known.__getitem__, (t or "").replace("\n", " ").split(" "))) for t in texts]
 
 
 def write_token_files(docs: DataFrame, description: str, path: str, end_id: int = END_ID) -> None:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import struct
 import zlib
 
 import numpy as np
@@ -29,16 +30,38 @@ def test_pieces_round_trip(spark):
     assert pieces.with_pieces(spark.createDataFrame([], COLUMNS), model).count() == 0
 
 
-def test_segments_have_the_best_score():
-    made = pieces.Pieces(pieces.model_bytes())
-    scores = {made.parts[i]: s for _, (_, i, s) in made.automaton.items()}
-
-    def best(word: bytes) -> float:
-        return max((scores[word[:n]] + best(word[n:]) for n in range(1, len(word) + 1) if word[:n] in scores), default=0.0 if not word else -1e9)
-
-    for word in words(4, 60):
+def test_ids_equal_the_merges_of_the_model(spark, sf_small):
+    model = pieces.model_bytes()
+    library, made = sentencepiece.SentencePieceProcessor(model_proto=model), pieces.Pieces(model)
+    spaced = [" " * count + text for count in range(40) for text in ("", "a", "the  end ", "\n\n", "=" * count)]
+    texts = [t or "" for t in TEXTS] + spaced + ["ab" * 200, "1234567890" * 9, "<s></s><0x41>"] + words(8, 3000)
+    texts += [r.text or "" for r in spark.read.parquet(f"{sf_small}/documents.parquet").select("text").collect()]
+    wrong = [t for t in texts if np.frombuffer(made.encode(t), np.int32).tolist() != library.encode(t)]
+    assert not wrong
+
+
+def likelihood_model(scores: dict[str, float]) -> bytes:
+    """A model file with these pieces after the unknown one, in the format's own encoding, for the test."""
+    def field(number: int, kind: int, value: bytes) -> bytes:
+        return bytes([number << 3 | kind]) + (bytes([len(value)]) if kind == 2 else b"") + value
+
+    def piece(text: str, score: float, kind: int) -> bytes:
+        return field(1, 2, field(1, 2, text.encode()) + field(2, 5, struct.pack("<f", score)) + field(3, 0, bytes([kind])))
+
+    settings = field(2, 2, field(3, 0, b"\x01")) + field(3, 2, field(4, 0, b"\x00"))
+    return piece("<unk>", 0, 2) + b"".join(piece(p, s, 1) for p, s in scores.items()) + settings
+
+
+def test_segments_of_a_likelihood_model_have_the_best_score():
+    letters = "abcdefghijklmnop"
+    parts = {w[:n] for w in words(3, 150) for n in (2, 3, 4) if len(w) >= n}
+    scores = {pieces.SPACE: -3.25} | {c: -6.5 - i / 7 for i, c in enumerate(letters)} | {p: -7.1 - i / 40 for i, p in enumerate(sorted(parts))}
+    model = likelihood_model(scores)
+    library, made = sentencepiece.SentencePieceProcessor(model_proto=model), pieces.Pieces(model)
+    total = lambda ids: sum(map(library.get_score, ids))
+    for word in words(4, 2000):  # "lll" has two best segmentations, so the scores are compared
         found = made.segment(pieces.SPACE + word)
-        assert sum(scores[made.parts[i]] for i in found) == pytest.approx(best(b" " + word.encode()))
+        assert library.decode(found) == word and total(found) == pytest.approx(total(library.encode(word)))
 
 
 def test_token_files(spark, scratch_dir):
@@ -58,6 +81,17 @@ def test_token_files(spark, scratch_dir):
     assert token_files.token_index(spark, f"{scratch_dir}/e").count() == 0
 
 
+@pytest.mark.parametrize("file", [token_files.TOKENIZER_FILE, "byte_bpe_50k.json"])
+def test_ids_equal_those_of_whole_texts(spark, sf_small, file):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], file), encoding="utf-8") as source:
+        description = source.read()
+    texts = ["x<|endoftext|>y", "It's DON'T ''s 12a3 _a_ \u00d7\u00f7 \u00aa\u00b2\u00b3", "\u0130stanbul \u03a3\u03b1\u03c2 \u017f", "a b\x85c\x1cd", "e\u0301a \u212b \u212a",
+             "\u00c0\u00c9\u00d7\u00e9\u00f7\u00e0", "a\tb\x00c"] + [t or "" for t in TEXTS]
+    texts += [r.text or "" for r in spark.read.parquet(f"{sf_small}/documents.parquet").select("text").collect()]
+    whole = Tokenizer.from_str(description).encode_batch_fast(texts, add_special_tokens=False)
+    assert token_files.token_ids([*texts, None], description) == [*[np.array(found.ids, np.uint32).tobytes() for found in whole], b""]
+
+
 def test_archives_round_trip(spark, scratch_dir):
     long, other = "<p>é</p>" * 200, "<b>x</b>" * 5000
     pages = [(1, "http://a/", long), (2, "http://b/\r\nX: y", long), (3, None, None), (4, "u", ""), (5, "u", "short"), (6, "u", "short"), (7, "u", long), (7, "u", long),
