@@ -150,9 +150,14 @@ def with_quality(docs: DataFrame, trees: Trees) -> DataFrame:
 
 
 def without_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that score 0.5 or more."""
-    packed = docs.select("text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
-    return with_quality(packed, learn_quality(docs, labels)).where("score >= 0.5").select("row.*")
+    """The documents that score 0.5 or more. Only texts go to Python, and only scores come back."""
+    shared = docs.sparkSession.sparkContext.broadcast(learn_quality(docs, labels))
+
+    def judge(texts: pa.Array) -> pa.Array:
+        chunks = text_chunks(iter([pa.RecordBatch.from_arrays([texts], ["text"])]), "text")
+        return pa.array(np.concatenate([np.zeros(0), *[shared.value.score(statistics(chunk["text"])) for chunk in chunks]]))
+
+    return docs.where(F.arrow_udf(judge, DoubleType())("text") >= 0.5)
 
 
 def _held_out() -> Column:

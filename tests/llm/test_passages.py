@@ -83,6 +83,19 @@ def test_similar_passages(spark):
     assert all(r.similarity >= 0.8 and 50 <= r.first_word + 1 <= 75 and r.n_words >= 90 for r in rows)
 
 
+def test_near_copies_are_found_beside_an_older_version(spark):
+    texts = {}
+    for i in range(300):
+        passage = words(20_000 + i, 60)
+        older, copy = passage.copy(), passage.copy()
+        older[20], older[40], copy[30] = "other", "words", "changed"
+        for start, text in ((0, older), (1000, passage), (2000, copy)):
+            texts[start + i] = " ".join(words(30_000 + start + i, 40) + text + words(40_000 + start + i, 40))
+    rows = similar_passages(documents(spark, texts)).collect()
+    assert all(r.doc_id % 1000 == r.other_doc_id % 1000 and r.other_doc_id < r.doc_id for r in rows)
+    assert len({r.doc_id for r in rows if r.doc_id >= 2000}) >= 0.9 * 300
+
+
 def test_copies_name_the_same_document_wherever_tasks_are_cut(spark):
     passage = " ".join(words(31, 70))
     settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "31"}
