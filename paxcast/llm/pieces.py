@@ -29,7 +29,7 @@ from paxcast.sources.tables import read_table
 
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-KEPT_WORDS = 300_000  # words remembered by a Python worker; beyond that it starts anew
+KEPT_WORDS = 300_000  # words remembered by a task; beyond that it starts anew
 
 
 class Followers(dict):
@@ -133,12 +133,16 @@ class Pieces(dict):
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= KEPT_WORDS:
-            self.clear()
-            for _, _, _, followers in self.automaton.values() if self.merges else ():
-                followers.clear()
+            self.forget()
         self[word] = ids = np.array(self.segment(word), np.int32).tobytes()
         return ids
 
+    def forget(self) -> None:
+        """Free the memory of the words seen so far."""
+        self.clear()
+        for _, _, _, followers in self.automaton.values() if self.merges else ():
+            followers.clear()
+
     def encode(self, text: str) -> bytes:
         """Packed ids of a text; a space is put before it, as the models expect."""
         if not text:
@@ -155,7 +159,7 @@ class Pieces(dict):
 
 @cache
 def _pieces(model: bytes) -> Pieces:
-    """One per Python worker, with the words seen so far."""
+    """One per Python worker."""
     return Pieces(model)
 
 
@@ -183,6 +187,7 @@ def with_pieces(docs: DataFrame, model: bytes, decoded: bool = False) -> DataFra
             texts = [pa.array([pieces.decode(np.frombuffer(p, np.int32)) for p in packed], pa.string())] if decoded else []
             yield pa.RecordBatch.from_arrays([*chunk.columns, ids, *texts],
                                              [*chunk.schema.names, "piece_ids", *["decoded"] * decoded])
+        pieces.forget()  # the worker waits for other tasks, which need the memory
 
     schema = schema_with(docs, "piece_ids", ArrayType(IntegerType()))
     return docs.mapInArrow(encode, schema.add("decoded", StringType()) if decoded else schema)
