@@ -119,6 +119,22 @@ def test_more_rows_are_compared_with_a_smaller_share(spark):
     assert many < 4000 ** 2 / 4 and many < 32 * few
 
 
+def test_queries_far_from_all_rows_visit_few_rings(spark):
+    """New bookings on unseen routes get mean rates, which no training booking has."""
+    draw = np.random.default_rng(11)
+    points = np.hstack([draw.random((2000, 2)).round(6), np.zeros((2000, 4))])
+    asked = np.hstack([draw.random((200, 2)).round(6), np.full((200, 4), 0.4)])
+    schema = "_id long, _f array<double>"
+    index, _ = neighbors.build_index(spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], schema), 50)
+    far = np.sqrt(((asked[:, None] - points[None]) ** 2).sum(axis=2))
+    radius = np.partition(far, 4, axis=1)[:, 4]
+    queries = spark.createDataFrame([(i, q.tolist()) for i, q in enumerate(asked)], schema)
+    radii = spark.createDataFrame([(i, float(r)) for i, r in enumerate(radius)], "_id long, radius double")
+    starts = neighbors.own_ring(queries, index, 5).drop("radius").join(radii, "_id")
+    visits = neighbors.other_rings(starts, index).collect()
+    assert sum(int(index.rows[v.ring]) for v in visits) < 200 * 2000 / 8
+
+
 @pytest.mark.parametrize("exclude_self", [False, True])
 def test_neighbours_over_many_rings_match_brute_force(spark, exclude_self):
     draw = np.random.default_rng(7)
