@@ -60,6 +60,16 @@ def test_each_model_separates_a_toy_set(spark, name):
     assert wrong == 0
 
 
+def test_boosted_trees_keep_no_nodes_between_levels_and_stay_the_same(spark):
+    rows = spark.range(600).selectExpr("array(id % 7 / 7D, id % 11 / 11D) as features", "int(id * id % 13 > 5) as label")
+    estimator = models.make_estimator("XGB", 600, 2, gbt_rounds=4)
+    assert not estimator.getCacheNodeIds()
+    vectors = models._ml_input(rows).checkpoint()
+    trees = [estimator.copy({estimator.cacheNodeIds: kept}).fit(vectors).toDebugString.split("\n", 1)[1]
+             for kept in (False, True)]
+    assert trees[0] == trees[1] and trees[0].count("Tree ") == 4
+
+
 def test_unknown_model_name_lists_the_names(spark):
     with pytest.raises(ValueError, match="LR, NB, DT, RF, SVM, XGB, KNN, ANN"):
         models.fit("XYZ", _separable(spark, 10), "row_id")
