@@ -57,6 +57,14 @@ def test_saved_model_on_scoring_rows(spark, sf_tiny, rule):
     assert spark_rows(model_jobs.batch_predict(spark, sf_tiny, model_dir="unused")) == spark_rows(expected)
 
 
+def test_a_fit_and_its_predictions_share_their_inputs(spark, sf_tiny, rule, monkeypatch):
+    built, build = [], model_jobs.model_inputs
+    monkeypatch.setattr(model_jobs, "model_inputs", lambda *args: built.append(args) or build(*args))
+    expected = evidence_jobs.evidence_override(spark, sf_tiny).select("REC_LOCATOR", "PNR_CREATION_DATE", "predicted")
+    assert spark_rows(model_jobs.batch_predict(spark, sf_tiny)) == spark_rows(expected)
+    assert len(built) == len(Rule.fitted) == 1
+
+
 def test_comparison_scores_each_model_against_outcomes(spark, sf_tiny, rule):
     row = model_jobs.model_comparison(spark, sf_tiny, ["LR"]).first()
     expected = duck_connection(sf_tiny).sql(evidence_jobs.SCORE_ACTUALS_SQL).fetchall()[0]
