@@ -5,7 +5,7 @@ from __future__ import annotations
 import pyarrow as pa
 
 from paxcast.llm.repeated_passages import repeated_passages, without_repeated_passages
-from paxcast.llm.similar_passages import _passages, similar_passages
+from paxcast.llm.similar_passages import _passages, passage_classes, similar_passages
 from paxcast.llm.words import SPACED, split_words
 from tests.llm.texts import COLUMNS, documents, words
 
@@ -96,6 +96,21 @@ def test_near_copies_are_found_beside_an_older_version(spark):
     assert len({r.doc_id for r in rows if r.doc_id >= 2000}) >= 0.9 * 300
 
 
+def test_every_near_copy_is_in_one_class_though_the_first_holder_of_the_phrase_is_not(spark):
+    texts, expected = {}, {}
+    for i in range(150):
+        # One edit in 52 words leaves the shingles 0.81 alike, and two of them less than 0.7.
+        passage, notice = words(20_000 + i, 52), words(60_000 + i, 30)
+        one, two = passage.copy(), passage.copy()
+        one[26], two[20], two[34] = "changed", "other", "words"
+        for start, text in ((0, two + notice), (1000, passage), (2000, one), (3000, notice)):
+            texts[start + i] = " ".join(words(30_000 + start + i, 40) + text + words(40_000 + start + i, 40))
+        expected |= {i: i, 1000 + i: 1000 + i, 2000 + i: 1000 + i, 3000 + i: 3000 + i}
+    rows = passage_classes(documents(spark, texts)).collect()
+    assert {r.doc_id: r.class_id for r in rows} == expected and len(rows) == len(texts)
+    assert all((r.n_passages > 0) == (r.doc_id // 1000 == 2) for r in rows)
+
+
 def test_copies_name_the_same_document_wherever_tasks_are_cut(spark):
     passage = " ".join(words(31, 70))
     settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "31"}
