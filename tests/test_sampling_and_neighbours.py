@@ -148,6 +148,19 @@ def test_neighbours_over_many_rings_match_brute_force(spark, exclude_self):
     assert found == {i: [n for n, _ in near] for i, near in _brute_knn(rows, rows, 5, exclude_self).items()}
 
 
+def test_exact_search_compares_vectors_with_few_rings(spark, monkeypatch):
+    """Every vector is held against the bounds of every ring, so their number decides how the search grows."""
+    built, build = [], neighbors.build_index
+    monkeypatch.setattr(neighbors, "build_index", lambda *args: built.append(build(*args)) or built[-1])
+    points = np.random.default_rng(13).random((9000, 3)).round(6)
+    frame = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "row_id long, features array<double>")
+    got = neighbors.nearest_neighbours(frame.where("row_id % 100 = 0"), frame, 5, "row_id", "row_id").collect()
+    assert len(built[0][0].rows) <= 2
+    far = np.sqrt(((points[::100, None] - points[None]) ** 2).sum(axis=2))
+    assert {(r.qid, r["rank"]): r.rid for r in got} == {
+        (100 * i, n + 1): j for i, row in enumerate(far.argsort(axis=1, kind="stable")[:, :5]) for n, j in enumerate(row)}
+
+
 def _smote_input(spark, n_major, n_minor):
     labels = [0] * n_major + [1] * n_minor
     return _rows(spark, n_major + n_minor, labels, seed=5)
