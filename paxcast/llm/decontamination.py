@@ -12,31 +12,32 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from paxcast.llm.tables import saved
+from paxcast.llm.tables import saved, schema_with
 from paxcast.llm.words import ALPHANUMERIC, split_words, text_chunks
 from paxcast.sources.tables import read_table
 
 WINDOW = 13
 BLOCK_BYTES = 16 << 20  # benchmark text that a task holds at once
 
+SUMMARY = {"n_words": "long", "n_hit": "long", "longest_hit": "long", "n_items": "long", "items_sha256": "string", "contaminated": "boolean"}
 FOUND = StructType([StructField("item", StringType()), StructField("at", ArrayType(IntegerType())), StructField("n", ArrayType(IntegerType()))])
 
 
 class Windows:
-    """All runs of 13 words of some items; an item of fewer words is one run."""
+    """All runs of 13 words of some items; an item of fewer words is one run. ``last``: no more items follow."""
 
-    def __init__(self, ids: list, texts: pa.Array):
+    def __init__(self, ids: list, texts: pa.Array, last: bool = True):
         words = split_words(texts, ALPHANUMERIC)
         counts = words.counts
         sizes = np.minimum(counts, WINDOW)
         per_item = np.where(counts > 0, counts - sizes + 1, 0)
         item = np.repeat(np.arange(len(counts)), per_item)
         start = words.bounds[:-1][item] + np.arange(len(item)) - np.repeat(np.cumsum(per_item) - per_item, per_item)
+        self.last = last
         self.ids, self.item, self.sizes = ["" if i is None else str(i) for i in ids], item, sizes[item]
         low = _rows(words.hashes, start, start + self.sizes)
         high = np.where(low == 0, np.uint64(2**64 - 1), low)
@@ -97,7 +98,27 @@ def benchmark_blocks(benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> It
     count = total // block_bytes + 1
     for block in range(count):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == block).toArrow()
-        yield Windows(part["item_id"].to_pylist(), part["text"].combine_chunks() if part.num_rows else pa.array([], pa.string()))
+        yield Windows(part["item_id"].to_pylist(), part["text"].combine_chunks() if part.num_rows else pa.array([], pa.string()), block == count - 1)
+
+
+def _summary(counts: np.ndarray, found: list[list[dict]]) -> list[pa.Array]:
+    """SUMMARY of each text, from its number of words and the places of windows in it."""
+    hit, longest, items = (np.zeros(len(counts), np.int64) for _ in range(3))
+    digests = [hashlib.sha256(b"").hexdigest()] * len(counts)
+    for i, parts in enumerate(found):
+        if not parts:
+            continue
+        edges = np.zeros(counts[i] + 1, np.int64)
+        for part in parts:
+            np.add.at(edges, part["at"], 1)
+            np.add.at(edges, np.add(part["at"], part["n"]), -1)
+        inside = np.cumsum(edges) > 0
+        turns = np.flatnonzero(np.diff(np.concatenate([[False], inside, [False]]).astype(int)))
+        names = sorted({part["item"] for part in parts})
+        hit[i], longest[i], items[i] = inside.sum(), np.max(turns[1::2] - turns[::2]), len(names)
+        digests[i] = hashlib.sha256(",".join(names).encode()).hexdigest()
+    return [pa.array(counts, pa.int64()), pa.array(hit), pa.array(longest), pa.array(items), pa.array(digests),
+            pa.array((hit > 0) & (20 * hit >= counts))]
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -109,53 +130,32 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, block_bytes: int =
     are hit. Null texts have no words; null item ids count as empty ones. A column of ``docs`` that
     bears one of the new names is replaced.
     """
-    spark, names = docs.sparkSession, ["n_words", "n_hit", "longest_hit", "n_items", "items_sha256", "contaminated"]
-    docs = docs.drop(*names, "_found")
+    spark = docs.sparkSession
+    docs = docs.drop(*SUMMARY, "_found")
+    kept = docs.schema
+    places = schema_with(docs, "_found", ArrayType(FOUND))
+    summed = StructType([*kept.fields])
+    for name, kind in SUMMARY.items():
+        summed = summed.add(name, kind)
     for number, windows in enumerate(benchmark_blocks(benchmark, block_bytes)):
         first = number == 0
         if not first:
             docs = saved(docs, "searched")  # one block of windows in memory at a time
         shared = spark.sparkContext.broadcast(windows)
-        schema = StructType([*docs.schema.fields, StructField("_found", ArrayType(FOUND))]) if first else docs.schema
 
-        def search(batches, held=shared, first=first):
+        # The last search also sums up, so that each task needs one Python worker and splits a text once.
+        def search(batches, held=shared, first=first, last=windows.last):
             for chunk in text_chunks(batches, "text"):
-                _, *places = _search(held.value, chunk["text"])
-                found = _grouped(held.value, chunk.num_rows, *places)
+                counts, *at = _search(held.value, chunk["text"])
+                found = _grouped(held.value, chunk.num_rows, *at)
                 if not first:
                     found = [(a or []) + b for a, b in zip(chunk["_found"].to_pylist(), found, strict=True)]
                 kind = pa.list_(pa.struct([("item", pa.string()), ("at", pa.list_(pa.int32())), ("n", pa.list_(pa.int32()))]))
-                columns = [c for n, c in zip(chunk.schema.names, chunk.columns, strict=True) if n != "_found"]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(found, kind)], [n for n in chunk.schema.names if n != "_found"] + ["_found"])
-
-        docs = docs.mapInArrow(search, schema)
-
-    def summary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches, "text"):
-            counts = split_words(chunk["text"], ALPHANUMERIC).counts
-            hit, longest, items, digests = (np.zeros(len(counts), np.int64), np.zeros(len(counts), np.int64), np.zeros(len(counts), np.int64),
-                                            [hashlib.sha256(b"").hexdigest()] * len(counts))
-            for i in np.flatnonzero(np.asarray(pc.list_value_length(chunk["_found"]))):
-                found = chunk["_found"][int(i)].as_py()
-                edges = np.zeros(counts[i] + 1, np.int64)
-                for part in found:
-                    np.add.at(edges, part["at"], 1)
-                    np.add.at(edges, np.add(part["at"], part["n"]), -1)
-                inside = np.cumsum(edges) > 0
-                turns = np.flatnonzero(np.diff(np.concatenate([[False], inside, [False]]).astype(int)))
-                names_of = sorted({part["item"] for part in found})
-                hit[i], longest[i], items[i] = inside.sum(), np.max(turns[1::2] - turns[::2]), len(names_of)
-                digests[i] = hashlib.sha256(",".join(names_of).encode()).hexdigest()
-            columns = [chunk[n] for n in chunk.schema.names if n != "_found"]
-            yield pa.RecordBatch.from_arrays(
-                [*columns, pa.array(counts, pa.int64()), pa.array(hit), pa.array(longest), pa.array(items), pa.array(digests),
-                 pa.array((hit > 0) & (20 * hit >= counts))], [n for n in chunk.schema.names if n != "_found"] + names)
-
-    types = ["long"] * 4 + ["string", "boolean"]
-    schema = StructType([f for f in docs.schema.fields if f.name != "_found"])
-    for name, kind in zip(names, types, strict=True):
-        schema = schema.add(name, kind)
-    return docs.mapInArrow(summary, schema)
+                added = _summary(counts, found) if last else [pa.array(found, kind)]
+                yield pa.RecordBatch.from_arrays([*[chunk[n] for n in kept.names], *added], [*kept.names, *(SUMMARY if last else ["_found"])])
+
+        docs = docs.mapInArrow(search, summed if windows.last else places)
+    return docs
 
 
 def without_benchmark_quotes(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -59,6 +59,12 @@ def test_repeated_benchmark_rows_are_held_once(spark):
     assert sorted(i for block in blocks for i in block.ids) == ["a", "b"]
 
 
+def test_one_python_pass_searches_and_sums_up(spark):
+    """Each further pass would hold a Python worker of its own in every task."""
+    found = benchmark_matches(documents(spark, case()), spark.createDataFrame(list(ITEMS.items()), "item_id long, text string"))
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert benchmark_matches(spark.createDataFrame([], COLUMNS), none).count() == 0
